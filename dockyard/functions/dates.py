@@ -39,8 +39,8 @@ def parse_day(text: str | _dt.date) -> _dt.date:
 def flexible_date(c: Column | str) -> Column:
     """Column version of :func:`parse_day`: null when the text is neither form."""
     s = F.trim(F.col(c) if isinstance(c, str) else c)
-    iso = F.when(s.rlike(r"^\d{4}-\d{2}-\d{2}$"), F.try_to_date(s, F.lit("yyyy-MM-dd")))
-    dmy = F.when(s.rlike(r"^\d{2}-[A-Za-z]{3}-\d{2}$"), F.try_to_date(s, F.lit("dd-MMM-yy")))
+    iso = F.when(s.rlike(r"^\d{4}-\d{2}-\d{2}$"), F.try_to_date(s, "yyyy-MM-dd"))
+    dmy = F.when(s.rlike(r"^\d{2}-[A-Za-z]{3}-\d{2}$"), F.try_to_date(s, "dd-MMM-yy"))
     return F.coalesce(iso, dmy)
 
 
