@@ -49,18 +49,29 @@ def _small_star(e: DataFrame) -> DataFrame:
     return _undirected(moved.unionByName(own))
 
 
+def _fingerprint(e: DataFrame) -> tuple:
+    """Size and order-free checksums of an edge set, in one aggregation.
+    A round that changes no edge leaves them equal; a changed edge set
+    matching both 64-bit sums by chance is vanishingly unlikely."""
+    h = F.xxhash64("a", "b")
+    row = e.agg(F.count(F.lit(1)), F.sum(h.cast("decimal(38,0)")), F.sum(F.xxhash64(h).cast("decimal(38,0)"))).first()
+    return tuple(row)
+
+
 def connected_components(edges: DataFrame, nodes: DataFrame | None = None, max_rounds: int = 64) -> DataFrame:
     """``edges`` (src, dst) of one comparable type -> (node, component),
     where component is the smallest node of the node's component.  Nodes
     listed in ``nodes`` (column ``node``) without edges are their own
     component."""
     e = cut_lineage(_undirected(edges))
+    seen = _fingerprint(e)
     for _ in range(max_rounds):
         nxt = cut_lineage(_small_star(_large_star(e)))
-        if nxt.subtract(e).isEmpty() and e.subtract(nxt).isEmpty():
-            e = nxt
-            break
+        now = _fingerprint(nxt)
         e = nxt
+        if now == seen:
+            break
+        seen = now
     else:
         raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
     star = e.select(F.col("b").alias("node"), F.col("a").alias("component")).unionByName(

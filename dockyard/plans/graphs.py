@@ -47,5 +47,5 @@ def customer_identity_clusters_job(spark: SparkSession, data_dir: str) -> DataFr
 
 
 def card_terminal_components_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    from dockyard.plans.live import landed_store
-    return card_terminal_components(read_landed(spark, landed_store(spark, data_dir)))
+    from dockyard.plans.live import topic_dedup
+    return card_terminal_components(topic_dedup(spark, data_dir))
