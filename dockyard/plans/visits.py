@@ -399,4 +399,6 @@ def drop_duplicate_rows_job(spark, data_dir):
 
 
 def wide_inner_join_job(spark, data_dir):
-    return wide_join(_drugs(spark, data_dir), _patients(spark, data_dir), "uniqueid", "drugid")
+    # One drug is on about a tenth of all visits: salt drugs above 2% of visits.
+    return wide_join(_drugs(spark, data_dir), _patients(spark, data_dir), "uniqueid", "drugid",
+                     hot_key_share=0.02)
