@@ -18,6 +18,7 @@ from dockyard.conn import Connection, derby_memory
 from dockyard.functions.dates import month_start
 from dockyard.functions.text import squeeze_lower
 from dockyard.operators.cleaning import deduplicate
+from dockyard.operators.sequences import running_sums
 from dockyard.sinks.jdbc import replace_jdbc_table
 from dockyard.sources.jdbc import read_jdbc
 from dockyard.sources.tables import read_table_files
@@ -191,28 +192,14 @@ def customer_running_balance(txns: DataFrame) -> DataFrame:
     1-based position.  Missing amounts count as 0.
 
     A plain window would sort each customer's whole history in one task;
-    instead each customer's rows are cut into day blocks, block totals are
-    prefix-summed (one small row per customer and day), and each block adds
-    its offset to a running sum within the block.  The largest unit of
-    work is one customer-day, so a customer with a huge share of rows is
-    spread over many tasks.
+    the prefix sums run per (customer, day) and add the totals of the
+    customer's earlier days (``operators.sequences``), so the largest unit
+    of work is one customer-day.
     """
-    t = unique_txns(txns).where(F.col("cid").isNotNull()).select(
-        "txnid", "cid", "dt", "amt", F.coalesce(F.col("amt"), F.lit(0.0)).alias("_a"))
-    blocks = t.groupBy("cid", "dt").agg(F.sum("_a").alias("_blk"), F.count(F.lit(1)).alias("_n"))
-    before = Window.partitionBy("cid").orderBy("dt").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = blocks.select(
-        "cid", "dt",
-        F.coalesce(F.sum("_blk").over(before), F.lit(0.0)).alias("_off"),
-        F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_seq0"))
-    inner = Window.partitionBy("cid", "dt").orderBy("txnid").rowsBetween(Window.unboundedPreceding, 0)
-    within = t.select("txnid", "cid", "dt", "amt",
-                      F.sum("_a").over(inner).alias("_run"),
-                      F.row_number().over(Window.partitionBy("cid", "dt").orderBy("txnid")).alias("_pos"))
-    out = within.join(offsets, ["cid", "dt"])
-    return out.select("txnid", "cid", "dt", "amt",
-                      (F.col("_seq0") + F.col("_pos")).cast("bigint").alias("seq"),
-                      (F.col("_off") + F.col("_run")).alias("running_total"))
+    t = unique_txns(txns).where(F.col("cid").isNotNull()).select("txnid", "cid", "dt", "amt")
+    out = running_sums(t, "cid", "dt", ["dt", "txnid"],
+                       {"seq": F.lit(1).cast("bigint"), "running_total": F.coalesce(F.col("amt"), F.lit(0.0))})
+    return out.select("txnid", "cid", "dt", "amt", "seq", "running_total")
 
 
 CUSTOMER_RUNNING_BALANCE_SQL = """
