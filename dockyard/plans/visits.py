@@ -21,6 +21,7 @@ from dockyard.functions.text import trim_lower
 from dockyard.operators.cleaning import deduplicate, drop_incomplete
 from dockyard.operators.joins import wide_join
 from dockyard.operators.limits import preview
+from dockyard.operators.sequences import running_sums
 from dockyard.sources.tables import read_table_files
 
 PREVIEW_ORDER = ["patientid", "visit", "loaded_at", "visit_ts", "drugid", "dose", "status"]
@@ -111,13 +112,13 @@ def exact_percentiles(values: DataFrame, key: str, value: str, ps: dict[str, flo
 
     Values are first counted per (key, value) with map-side combining; the
     ranks at (n - 1) * p are then located by cumulative counts over the
-    distinct values.  No group's raw values are buffered in one task, which
-    matters when one key holds a large share of all rows.
+    distinct values, computed in blocks of ``floor(value)``
+    (``operators.sequences``).  No key's values are gathered in one task.
     """
-    vc = values.groupBy(key, value).agg(F.count(F.lit(1)).alias("_c"))
-    w = Window.partitionBy(key).orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
-    vc = vc.select(key, value, "_c", F.sum("_c").over(w).alias("_cum"),
-                   F.sum("_c").over(Window.partitionBy(key)).alias("_n"))
+    vc = values.groupBy(key, value).agg(F.count(F.lit(1)).alias("_c")).withColumn("_blk", F.floor(value))
+    vc = running_sums(vc, key, "_blk", [value], {"_cum": F.col("_c")})
+    n = vc.groupBy(key).agg(F.sum("_c").alias("_n"))
+    vc = vc.join(n, key)
     aggs = [F.first("_n").alias("n")]
     for name, p in ps.items():
         pos = (F.col("_n") - 1) * F.lit(p)
