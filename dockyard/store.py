@@ -54,3 +54,14 @@ def cut_lineage(df: DataFrame) -> DataFrame:
 def unique_name(prefix: str) -> str:
     """A catalog-safe unique identifier, e.g. for staging tables."""
     return f"{prefix}_{uuid.uuid4().hex[:12]}"
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread rows over all cores before CPU-heavy per-row work when the
+    input arrives in fewer splits than the cluster has cores (a few large
+    files).  Inputs that already have enough splits are left as they are,
+    so large inputs never pay for the extra shuffle."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
