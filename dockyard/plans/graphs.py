@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from dockyard.functions.text import identity_name
 from dockyard.operators.components import connected_components
 from dockyard.sources.tables import read_table_files
-from dockyard.streaming.landing import read_landed
 
 
 def customer_identity_clusters(customers: DataFrame) -> DataFrame:

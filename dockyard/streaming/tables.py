@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dockyard import schemas
 from dockyard.functions.times import to_instant
 from dockyard.operators.changes import IMAGE, distinct_changes
 from dockyard.sinks.table import current_or_empty, replace_table_atomically

@@ -9,7 +9,6 @@ import pytest
 from dockyard.plans import landing
 from dockyard.sources.tables import read_table_files
 from dockyard.store import new_dir
-from tests.conftest import duck
 from tests.landing_reference import FEEDS, fields, parsed, strip_cr
 
 
