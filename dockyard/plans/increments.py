@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dockyard import schemas
+from dockyard.sinks.table import ensure_table, insert
 from dockyard.sources.tables import read_table_files
 from dockyard.store import new_dir, unique_name
 
@@ -47,17 +48,8 @@ def load_increment(patients: DataFrame, table: str, path: str, to_ts: _dt.dateti
     if start is not None:
         rows = rows.where(F.col("loaded_at") > F.lit(start).cast("timestamp_ntz"))
     rows = rows.select(*schemas.PATIENT_COLUMNS, F.lit(to_ts.strftime(MARK_FORMAT)).alias("load_mark"))
-    key = "spark.sql.sources.partitionOverwriteMode"
-    before = spark.conf.get(key)
-    spark.conf.set(key, "dynamic")
-    try:
-        if spark.catalog.tableExists(table):
-            rows.write.insertInto(table, overwrite=True)
-        else:
-            rows.write.format("parquet").partitionBy("load_mark").option("path", path).saveAsTable(table)
-    finally:
-        spark.conf.set(key, before)
-    spark.catalog.refreshTable(table)
+    ensure_table(spark, table, rows.schema, ["load_mark"], path)
+    insert(rows, table, overwrite=True, dynamic=True)
     return start
 
 

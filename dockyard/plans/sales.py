@@ -20,6 +20,7 @@ from dockyard.functions.text import squeeze_lower
 from dockyard.operators.cleaning import deduplicate
 from dockyard.operators.sequences import running_sums
 from dockyard.sinks.jdbc import replace_jdbc_table
+from dockyard.sinks.table import ensure_table
 from dockyard.sources.jdbc import read_jdbc
 from dockyard.sources.tables import read_table_files
 from dockyard.store import new_dir, unique_name
@@ -289,11 +290,7 @@ def txns_to_partitioned_table(txns: DataFrame, table: str, path: str | None = No
     spark = txns.sparkSession
     rows = unique_txns(txns).select(*schemas.TXN_COLUMNS, month_start("dt").alias("month"),
                                     F.col("state").alias("state_part"))
-    if not spark.catalog.tableExists(table):
-        writer = rows.limit(0).write.format("parquet").partitionBy("month", "state_part")
-        if path:
-            writer = writer.option("path", path)
-        writer.saveAsTable(table)
+    ensure_table(spark, table, rows.schema, ["month", "state_part"], path)
     view = unique_name("txn_load")
     rows.createOrReplaceTempView(view)
     cols = ", ".join(schemas.TXN_COLUMNS)

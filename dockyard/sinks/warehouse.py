@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 
 from dockyard.conn import CatalogWarehouse, Connection
 from dockyard.sinks.jdbc import write_jdbc
+from dockyard.sinks.table import ensure_table, insert
 
 
 def write_warehouse(
@@ -28,11 +29,8 @@ def write_warehouse(
         spark = df.sparkSession
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {warehouse.database}")
         name = warehouse.table(table)
-        if spark.catalog.tableExists(name) and mode == "append":
-            df.select(*spark.table(name).columns).write.insertInto(name)
-        else:
-            (df.write.mode(mode).format("parquet")
-             .option("path", warehouse.path(table)).saveAsTable(name))
+        ensure_table(spark, name, df.schema, path=warehouse.path(table))
+        insert(df, name, overwrite=(mode == "overwrite"))
         return
     if warehouse.format != "jdbc":
         writer = df.write.format(warehouse.format).options(**warehouse.spark_options())
