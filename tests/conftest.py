@@ -36,8 +36,9 @@ def spark():
     )
     session = builder.getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="dockyard-tests-"))
+    if not session.conf.get("spark.checkpoint.dir", None) and not session.sparkContext.getCheckpointDir():
+        # Tests own their session: give it a scratch folder when none is configured.
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="dockyard-tests-"))
     yield session
 
 
