@@ -91,8 +91,9 @@ def test_preview_is_repeatable(spark):
 
 def test_run_sql_binds_parameters(spark):
     d = spark.createDataFrame([(1, dt.date(2021, 12, 26)), (2, dt.date(2021, 12, 25))], "k int, loaddt date")
-    out = run_sql(spark, "SELECT k FROM drugs_v WHERE loaddt = :day", {"drugs_v": d}, {"day": dt.date(2021, 12, 26)})
+    out = run_sql(spark, "SELECT k FROM {drugs} WHERE loaddt = :day", {"drugs": d}, {"day": dt.date(2021, 12, 26)})
     assert [r.k for r in out.collect()] == [1]
+    assert not [t for t in spark.catalog.listTables() if t.name.startswith("v_drugs")]
     with reused(d) as cached:
         assert cached.count() == 2 and cached.is_cached
     assert not d.is_cached
