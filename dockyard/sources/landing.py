@@ -13,7 +13,6 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from dockyard.functions.csvfields import (as_date, as_decimal, as_integer, blank_line, csv_fields,
                                           field_count, strip_cr)
@@ -48,15 +47,17 @@ FEEDS = {f.name: f for f in (TXNS, CUST, PATIENTS)}
 def lines_from_files(spark: SparkSession, path: str) -> DataFrame:
     """Read text files into (file, line_no, line).
 
-    Line numbers come from each file's own order: one task per file
-    (``wholetext`` would hold a file in memory; here files are read
-    unsplit so ``monotonically_increasing_id`` order within a file is the
-    line order)."""
+    Large files are read in several splits.  A line's number is its
+    position within its split plus the line counts of the file's earlier
+    splits (``operators.sequences.running_sums`` with the split as the
+    block), so no file is ever numbered by a single task."""
+    from dockyard.operators.sequences import running_sums
+
     df = (spark.read.option("lineSep", "\n").text(path)
           .select(F.col("_metadata.file_path").alias("file"), F.col("value").alias("line"),
-                  F.monotonically_increasing_id().alias("_pos")))
-    w = Window.partitionBy("file").orderBy("_pos")
-    return df.select("file", F.row_number().over(w).cast("int").alias("line_no"), "line")
+                  F.spark_partition_id().alias("_split"), F.monotonically_increasing_id().alias("_pos")))
+    numbered = running_sums(df, "file", "_split", ["_pos"], {"line_no": F.lit(1)})
+    return numbered.select("file", F.col("line_no").cast("int").alias("line_no"), "line")
 
 
 def feed_lines(lines: DataFrame, feed: Feed) -> DataFrame:

@@ -142,3 +142,27 @@ def test_field_splitting_edge_cases(spark):
     assert (got[4]["age"], got[4]["n_fields"]) == (41, 4)
     assert (got[5]["id"], got[5]["bad_id"], got[5]["name"], got[5]["bad_age"]) == (None, True, None, True)
     assert fields('a,"b,c"') == ["a", "b,c"]
+
+
+def test_lines_from_files_numbers_lines_across_splits(spark):
+    import os
+
+    from dockyard.sources.landing import lines_from_files
+    folder = new_dir(spark, "landed").replace("file:", "")
+    os.makedirs(folder)
+    # Made-up files: one large enough to be read in several splits.
+    big = [f"{i},name {i},{i % 90}" for i in range(1, 40001)]
+    small = ["1,a,30", "", "2,b,40\r"]
+    for name, rows in (("big.csv", big), ("small.csv", small)):
+        with open(os.path.join(folder, name), "w") as f:
+            f.write("\n".join(rows) + "\n")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "65536")
+    try:
+        got = lines_from_files(spark, folder)
+        assert got.rdd.getNumPartitions() >= 1
+        rows = {(os.path.basename(r.file), r.line_no): r.line for r in got.collect()}
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    want = {("big.csv", i + 1): t for i, t in enumerate(big)}
+    want.update({("small.csv", i + 1): t for i, t in enumerate(small)})
+    assert rows == want
