@@ -68,3 +68,20 @@ def test_incremental_load_stopped_midway_keeps_mark(spark, odd_dir):
     want = patients.where((F.col("loaded_at") > F.lit(increments.DEFAULT_FROM))
                           & (F.col("loaded_at") <= F.lit(increments.DEFAULT_TO)))
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_warehouse_append_twice_doubles_rows(spark):
+    lines = _made_up_patient_files(spark)
+    wh = CatalogWarehouse(unique_name("wh"), new_dir(spark, "wh"))
+    once = landing.csv_to_warehouse(lines, wh).count()
+    landing.csv_to_warehouse(lines, wh)
+    assert spark.table(wh.table("patients")).count() == 2 * once == 10
+
+
+def test_publishing_refuses_its_own_source(spark):
+    from dockyard.conn import derby_memory
+    from dockyard.plans import sales
+    txns = spark.createDataFrame([], "txnid bigint, dt date, cid bigint, amt double, category string, "
+                                     "product string, city string, state string, transtype string")
+    with pytest.raises(ValueError):
+        sales.publish_sales_to_database(txns, derby_memory(unique_name("t")), table="TXNS", source_table="txns")
