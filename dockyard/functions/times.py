@@ -20,6 +20,25 @@ def utc_micros(ntz: Column | str) -> Column:
     return F.timestamp_diff("MICROSECOND", _epoch(), c)
 
 
+def ntz_literal(value) -> Column:
+    """A timestamp_ntz literal from a naive ``datetime``, via its text, so
+    neither the Python process's nor the session's time zone applies."""
+    return F.lit(value.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")
+
+
+def hour_start(ntz: Column | str) -> Column:
+    """The wall-clock hour a timestamp_ntz falls in."""
+    c = F.col(ntz) if isinstance(ntz, str) else ntz
+    return F.make_timestamp_ntz(F.year(c), F.month(c), F.dayofmonth(c), F.hour(c), F.lit(0), F.lit(0))
+
+
+def week_start(ntz: Column | str) -> Column:
+    """The Monday of the week a timestamp_ntz falls in, as a date."""
+    c = F.col(ntz) if isinstance(ntz, str) else ntz
+    d = F.to_date(c)
+    return F.date_sub(d, F.pmod(F.dayofweek(d) + 5, F.lit(7)))
+
+
 def to_instant(ntz: Column | str) -> Column:
     """A UTC wall-clock timestamp_ntz as the instant it names."""
     return F.timestamp_micros(utc_micros(ntz))

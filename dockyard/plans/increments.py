@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dockyard import schemas
+from dockyard.functions.times import ntz_literal
 from dockyard.sinks.table import ensure_table, insert
 from dockyard.sources.tables import read_table_files
 from dockyard.store import new_dir, unique_name
@@ -44,9 +45,9 @@ def load_increment(patients: DataFrame, table: str, path: str, to_ts: _dt.dateti
     start = stored_mark(spark, table) or from_ts
     if start is not None and start >= to_ts:
         return start
-    rows = patients.where(F.col("loaded_at") <= F.lit(to_ts).cast("timestamp_ntz"))
+    rows = patients.where(F.col("loaded_at") <= ntz_literal(to_ts))
     if start is not None:
-        rows = rows.where(F.col("loaded_at") > F.lit(start).cast("timestamp_ntz"))
+        rows = rows.where(F.col("loaded_at") > ntz_literal(start))
     rows = rows.select(*schemas.PATIENT_COLUMNS, F.lit(to_ts.strftime(MARK_FORMAT)).alias("load_mark"))
     ensure_table(spark, table, rows.schema, ["load_mark"], path)
     insert(rows, table, overwrite=True, dynamic=True)

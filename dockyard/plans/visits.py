@@ -17,6 +17,7 @@ from pyspark.sql.window import Window
 from dockyard import schemas
 from dockyard.functions.dates import month_start
 from dockyard.functions.stamps import run_stamp
+from dockyard.functions.times import utc_micros
 from dockyard.functions.text import trim_lower
 from dockyard.operators.cleaning import deduplicate, drop_incomplete
 from dockyard.operators.joins import wide_join
@@ -195,7 +196,7 @@ def readmissions_30d(patients: DataFrame, days: int = 30) -> DataFrame:
     span = days * 86400
     v = latest_patient_visits(patients).select(
         "patientid", "visit", "visit_ts", trim_lower("status").alias("status"))
-    secs = lambda c: F.unix_seconds(F.col(c).cast("timestamp"))
+    secs = lambda c: F.floor(utc_micros(c) / F.lit(1_000_000))
     d = (v.where(F.col("status") == "discharged")
          .select("patientid", "visit", F.col("visit_ts").alias("discharge_ts")).distinct()
          .withColumn("_b", F.explode(F.array(F.floor(secs("discharge_ts") / span),
@@ -231,8 +232,7 @@ FROM pr GROUP BY patientid, visit, discharge_ts
 def load_latency_daily(patients: DataFrame, late_hours: int = 48) -> DataFrame:
     """Per calendar date of loading: rows, rows loaded more than
     ``late_hours`` after the visit, and the largest latency in hours."""
-    lat = (F.unix_micros(F.col("loaded_at").cast("timestamp"))
-           - F.unix_micros(F.col("visit_ts").cast("timestamp"))) / F.lit(3600.0 * 1e6)
+    lat = (utc_micros("loaded_at") - utc_micros("visit_ts")) / F.lit(3600.0 * 1e6)
     p = patients.select(F.to_date("loaded_at").alias("load_date"), lat.alias("h"))
     return p.groupBy("load_date").agg(
         F.count(F.lit(1)).alias("rows"),
