@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from dockyard.sinks.table import replace_table_atomically
 from dockyard.sources.landing import CUST, parse_feed
 from dockyard.sources.tables import read_table_files
-from dockyard.store import new_dir, unique_name
+from dockyard.store import new_database, new_dir
 
 
 def incoming_customers(lines: DataFrame) -> DataFrame:
@@ -43,8 +43,7 @@ def merge_customer_files(lines: DataFrame, table: str, root: str, seed: DataFram
 
 
 def upsert_customers_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    db = unique_name("crm")
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {db}")
+    db = new_database(spark, "crm")
     return merge_customer_files(read_table_files(spark, data_dir, "landing_lines"), f"{db}.customers",
                                 new_dir(spark, "customers"), seed=read_table_files(spark, data_dir, "cust_data"))
 

@@ -19,7 +19,7 @@ from dockyard import schemas
 from dockyard.functions.times import ntz_literal
 from dockyard.sinks.table import ensure_table, insert
 from dockyard.sources.tables import read_table_files
-from dockyard.store import new_dir, unique_name
+from dockyard.store import new_database, new_dir
 
 MARK_FORMAT = "%Y-%m-%d %H:%M:%S.%f"
 DEFAULT_FROM = _dt.datetime(2021, 12, 1)
@@ -72,7 +72,6 @@ WHERE loaded_at > TIMESTAMP '2021-12-01 00:00:00' AND loaded_at <= TIMESTAMP '20
 
 
 def incremental_patient_load_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    db = unique_name("integration")
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {db}")
+    db = new_database(spark, "integration")
     return incremental_patient_load(read_table_files(spark, data_dir, "patients"), f"{db}.patients_copy",
                                     new_dir(spark, "patients_copy"))

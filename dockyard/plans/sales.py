@@ -23,7 +23,7 @@ from dockyard.sinks.jdbc import replace_jdbc_table
 from dockyard.sinks.table import ensure_table
 from dockyard.sources.jdbc import read_jdbc
 from dockyard.sources.tables import read_table_files
-from dockyard.store import new_dir, unique_name
+from dockyard.store import new_database, unique_name
 
 
 def unique_txns(txns: DataFrame) -> DataFrame:
@@ -374,6 +374,5 @@ def publish_sales_to_database_job(spark, data_dir):
 
 
 def txns_to_partitioned_table_job(spark, data_dir):
-    database = unique_name("analytics")
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{new_dir(spark, database)}'")
+    database = new_database(spark, "analytics")
     return txns_to_partitioned_table(_txns(spark, data_dir), f"{database}.txns_by_month")

@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from dockyard import schemas
-from dockyard.store import new_dir, unique_name
+from dockyard.store import new_database, new_dir
 from dockyard.streaming.tables import current_drugs, run_change_merge, run_distinct_rows, table_stream
 
 # Each distinct whole row once (reference SQL for the patient stream).
@@ -22,8 +22,7 @@ def patient_stream_dedup_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_apply_drug_changes_job(spark: SparkSession, data_dir: str) -> DataFrame:
     root = new_dir(spark, "drugs_live")
-    db = unique_name("live")
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {db}")
+    db = new_database(spark, "live")
     table = f"{db}.drug_state"
     changes = table_stream(spark, data_dir, schemas.DRUG_CHANGES, glob="drug_changes.parquet")
     run_change_merge(changes, table, f"{root}/table", f"{root}/_checkpoint").awaitTermination()

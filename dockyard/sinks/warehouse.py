@@ -27,7 +27,7 @@ def write_warehouse(
     """
     if isinstance(warehouse, CatalogWarehouse):
         spark = df.sparkSession
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS {warehouse.database}")
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {warehouse.database} LOCATION '{warehouse.location}'")
         name = warehouse.table(table)
         ensure_table(spark, name, df.schema, path=warehouse.path(table))
         insert(df, name, overwrite=(mode == "overwrite"))

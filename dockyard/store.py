@@ -65,3 +65,11 @@ def spread(df: DataFrame) -> DataFrame:
     if df.rdd.getNumPartitions() < cores:
         return df.repartition(cores)
     return df
+
+
+def new_database(spark: SparkSession, label: str) -> str:
+    """Create a uniquely named catalog database whose folder lies in the
+    shared folder, and return its name."""
+    name = unique_name(label)
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {name} LOCATION '{new_dir(spark, name)}'")
+    return name
