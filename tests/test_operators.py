@@ -195,3 +195,10 @@ def test_lossless_csv_property(spark, rows):
     write_csv(df, out, header=True, lossless=True)
     back = read_csv(spark, out, header=True, schema="a bigint, s string, x double", lossless=True)
     assert sorted(map(repr, map(tuple, back.collect()))) == sorted(map(repr, rows))
+
+
+def test_publishing_creates_a_missing_database(spark):
+    name = f"{unique_name('fresh')}.t"
+    write_table(spark.createDataFrame([(1, dt.date(2021, 12, 26))], "k int, loaddt date"), name, ["loaddt"],
+                path=new_dir(spark, "fresh"))
+    assert spark.table(name).count() == 1
