@@ -104,7 +104,7 @@ class PairMerger:
                 if n is None:
                     if len(known) >= KNOWN_CHUNKS:
                         known.clear()
-                    known[chunk] = n = sum(map(self.word_tokens, self.word.findall(chunk)))
+                    known[chunk] = n = sum(known.get(w) or self.word_tokens(w) for w in self.word.findall(chunk))
                 total += n
         return total
 
