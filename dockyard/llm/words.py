@@ -96,12 +96,13 @@ def span_codes(sums: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarr
     return mix((sums[end] - sums[start]) * powers(len(sums))[1][start] + (end - start).astype(np.uint64) * _GOLDEN)
 
 
-def words_of(texts: Texts, fold: bool = True) -> Words:
+def words_of(texts: Texts, fold: bool = True, gaps: np.ndarray = SPACE) -> Words:
+    """The words between bytes marked in ``gaps``, within each text."""
     data, offsets = texts.data, texts.offsets
     if not len(data):
         none = np.zeros(0, np.int64)
         return Words(none, none, none, none.astype(np.uint64))
-    solid = ~SPACE[data]
+    solid = ~gaps[data]
     begins = np.zeros(len(data) + 1, bool)
     begins[offsets] = True
     opens = solid & begins[:-1]
