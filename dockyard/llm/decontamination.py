@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dockyard.llm.tables import join_side
 from dockyard.llm.words import FOLDED, SPACE, mix, prefix_sums, powers, text_blocks, words_of
 from dockyard.sources.tables import read_table_files
 
@@ -132,4 +133,4 @@ def contaminated_documents_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def without_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``docs`` without those that hold a benchmark item.  Rows without an id stay."""
-    return docs.join(contaminated(docs, benchmark).select("doc_id").distinct(), "doc_id", "left_anti")
+    return docs.join(join_side(contaminated(docs, benchmark).select("doc_id").distinct(), "contaminated"), "doc_id", "left_anti")

@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dockyard.llm.near_duplicates import written
+from dockyard.llm.tables import written
 from dockyard.llm.words import Texts, mix, text_blocks, words_of
 from dockyard.sources.tables import read_table_files
 
@@ -56,7 +56,7 @@ def _found(codes: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarra
 
 def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for texts in text_blocks(batch.column("text"), 8 << 20):
+        for texts in text_blocks(batch.column("text"), 2 << 20):
             words = words_of(texts)
             codes, first, counts = np.unique(words.code, return_index=True, return_counts=True)
             shared = _shared_states(texts, words.start[first], words.end[first])

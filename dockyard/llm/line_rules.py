@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dockyard.llm.tables import join_side
 from dockyard.sources.tables import read_table_files
 from dockyard.store import new_dir
 
@@ -106,9 +107,9 @@ def clean_by_line_rules(docs: DataFrame) -> DataFrame:
     """``docs`` without rejected documents and without lines common to their
     host; n_chars follows the text.  Rows that repeat a doc_id share a verdict."""
     columns = docs.columns
-    verdicts = (apply_line_rules(docs).where("not kept or removed_lines is not null")
-                .groupBy("doc_id").agg(F.min("kept").alias("_kept"), F.flatten(F.collect_set("removed_lines")).alias("_lines")))
+    verdicts = join_side(apply_line_rules(docs).where("not kept or removed_lines is not null").groupBy(F.col("doc_id").alias("_id"))
+                         .agg(F.min("kept").alias("_kept"), F.flatten(F.collect_set("removed_lines")).alias("_lines")), "verdicts", 200_000)
     rest = F.array_join(F.filter(F.split("text", "\n", -1), lambda x: ~F.array_contains("_lines", _line_code(x))), "\n")
-    out = docs.join(verdicts, docs["doc_id"].eqNullSafe(verdicts["doc_id"]), "left").drop(verdicts["doc_id"]).where("coalesce(_kept, true)")
+    out = docs.join(verdicts, F.col("doc_id").eqNullSafe(F.col("_id")), "left").where("coalesce(_kept, true)")
     out = out.withColumn("text", F.when(F.size("_lines") > 0, rest).otherwise(F.col("text")))
     return out.withColumn("n_chars", F.when(F.size("_lines") > 0, F.length("text").cast("long")).otherwise(F.col("n_chars"))).select(*columns)

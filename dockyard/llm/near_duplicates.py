@@ -22,23 +22,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dockyard.llm.superminhash import band_codes, signatures
+from dockyard.llm.tables import join_side, written
 from dockyard.llm.words import mix, shingle_sets
 from dockyard.operators.components import connected_components
 from dockyard.sources.tables import read_table_files
-from dockyard.store import new_dir
 
 SLOTS, BANDS = 128, 32
 _BLOCK_SETS = 256
 
 
-def written(df: DataFrame, label: str) -> DataFrame:
-    """``df`` stored once in the shared folder and read back, so that several
-    later steps, or a step repeated after a lost executor, read the same rows."""
-    path = new_dir(df.sparkSession, label)
-    df.write.option("compression", "zstd").parquet(path)
-    return df.sparkSession.read.parquet(path)
-
-
 def _sketches(size: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -117,7 +109,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                .where("low < high").select("band", F.col("m.id").alias("b")))
     pairs = written(entries.join(meeting, "band").where("id != b").groupBy(F.col("id").alias("a"), "b")
                     .agg(F.count(F.lit(1)).alias("shared")), "pairs")
-    texts = written(docs.join(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct(), "id").dropDuplicates(["id"]), "texts")
+    compared = join_side(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct(), "compared")
+    texts = written(docs.join(compared, "id").dropDuplicates(["id"]), "texts")
 
     likeliest = pairs.groupBy("a").agg(F.max(F.struct("shared", "b")).alias("m")).select("a", F.col("m.b").alias("b"))
     links = written(_verified(likeliest, texts, size, percent), "links")
@@ -144,5 +137,5 @@ def near_duplicates_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def without_near_duplicates(docs: DataFrame) -> DataFrame:
     """``docs`` with one document of each near-duplicate group left: the one
     with the smallest doc_id.  Rows without an id or text stay."""
-    extra = near_duplicates(docs).where(~F.col("kept")).select("doc_id").distinct()
+    extra = join_side(near_duplicates(docs).where(~F.col("kept")).select("doc_id").distinct(), "extra")
     return docs.join(extra, "doc_id", "left_anti")

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dockyard.llm.near_duplicates import written
+from dockyard.llm.tables import written
 from dockyard.llm.words import Texts, mix, text_blocks, words_of
 from dockyard.sources.tables import read_table_files
 

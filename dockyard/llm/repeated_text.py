@@ -29,8 +29,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dockyard.llm.near_duplicates import written
 from dockyard.llm.suffixes import repeated_strings
+from dockyard.llm.tables import written
 from dockyard.llm.words import EXACT, prefix_sums, span_codes, text_blocks
 from dockyard.sources.tables import read_table_files
 
