@@ -12,8 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from dockyard.llm.decontamination import without_contaminated
 from dockyard.llm.line_rules import clean_by_line_rules
 from dockyard.llm.mixing import mix_sources
-from dockyard.llm.near_duplicates import without_near_duplicates, written
+from dockyard.llm.near_duplicates import without_near_duplicates
 from dockyard.llm.repeated_text import without_repeated_text
+from dockyard.llm.tables import written
 from dockyard.sources.tables import read_table_files
 
 
