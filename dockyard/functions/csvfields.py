@@ -33,9 +33,10 @@ def blank_line(c: Column | str) -> Column:
 
 
 def field_count(c: Column | str) -> Column:
-    """Number of RFC 4180 fields: commas outside double-quoted sections + 1."""
+    """Number of RFC 4180 fields: commas outside double-quoted sections + 1.
+    A doubled quote ends one section and opens the next, which counts the same."""
     col = F.col(c) if isinstance(c, str) else c
-    unquoted = F.regexp_replace(col, r'"(?:[^"]|"")*"', "")
+    unquoted = F.regexp_replace(col, r'"[^"]*"', "")
     return F.length(unquoted) - F.length(F.regexp_replace(unquoted, ",", "")) + 1
 
 

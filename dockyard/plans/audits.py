@@ -28,7 +28,7 @@ def column_null_profile(name: str, df: DataFrame) -> DataFrame:
         else:
             aggs.append(F.lit(0).cast("bigint").alias(f"f{i}"))
         if isinstance(f.dataType, StringType):
-            aggs.append(F.count(F.when(F.trim(c) == "", 1)).alias(f"e{i}"))
+            aggs.append(F.count(F.when(c.rlike("^\\s*$"), 1)).alias(f"e{i}"))
         else:
             aggs.append(F.lit(0).cast("bigint").alias(f"e{i}"))
     one = df.agg(*aggs)
@@ -110,7 +110,7 @@ def _null_profile_sql() -> str:
         for col_def in ddl.split(","):
             c, typ = col_def.split()
             nan = f"count(*) FILTER (WHERE isnan({c}))" if typ == "double" else "0"
-            empty = f"count(*) FILTER (WHERE trim({c}) = '')" if typ == "string" else "0"
+            empty = f"count(*) FILTER (WHERE regexp_full_match({c}, '[ \\t\\n\\v\\f\\r]*'))" if typ == "string" else "0"
             parts.append(f"SELECT '{t}' AS table_name, '{c}' AS column_name, count(*) AS row_count, "
                          f"count(*) FILTER (WHERE {c} IS NULL) AS null_count, {nan} AS nan_count, "
                          f"{empty} AS empty_count FROM {t}")

@@ -9,6 +9,8 @@ or customer holding a large share of rows does not overload one task.
 
 from __future__ import annotations
 
+from urllib.parse import unquote
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -20,7 +22,7 @@ from dockyard.functions.text import squeeze_lower
 from dockyard.operators.cleaning import deduplicate
 from dockyard.operators.sequences import running_sums
 from dockyard.sinks.jdbc import replace_jdbc_table
-from dockyard.sinks.table import ensure_table
+from dockyard.sinks.table import ensure_table, insert
 from dockyard.sources.jdbc import read_jdbc
 from dockyard.sources.tables import read_table_files
 from dockyard.store import new_database, unique_name
@@ -291,24 +293,19 @@ def txns_to_partitioned_table(txns: DataFrame, table: str, path: str | None = No
     rows = unique_txns(txns).select(*schemas.TXN_COLUMNS, month_start("dt").alias("month"),
                                     F.col("state").alias("state_part"))
     ensure_table(spark, table, rows.schema, ["month", "state_part"], path)
-    view = unique_name("txn_load")
-    rows.createOrReplaceTempView(view)
-    cols = ", ".join(schemas.TXN_COLUMNS)
-    key = "spark.sql.sources.partitionOverwriteMode"
-    before = spark.conf.get(key)
-    spark.conf.set(key, "dynamic")
-    try:
-        # Dynamic overwrite replaces the (month, state) folders present in
-        # the load; months are replaced whole by first dropping the loaded
-        # months' other state folders.
-        months = [r[0] for r in rows.select("month").distinct().collect()]
-        for m in months:
-            spark.sql(f"ALTER TABLE {table} DROP IF EXISTS PARTITION (month = DATE'{m.isoformat()}')")
-        spark.sql(f"INSERT OVERWRITE TABLE {table} PARTITION (month, state_part) "
-                  f"SELECT {cols}, month, state_part FROM {view}")
-    finally:
-        spark.conf.set(key, before)
-        spark.catalog.dropTempView(view)
+    rows = rows.hint("rebalance", "month", "state_part")
+    insert(rows, table, overwrite=True, dynamic=True)
+    # The new folders are in place; folders of these months that the load did
+    # not write hold states that have no rows any more.
+    name = lambda r: (str(r["month"]), r["state_part"] or None)
+    loaded = {name(r) for r in rows.select("month", "state_part").distinct().collect()}
+    months = {month for month, _ in loaded}
+    for (spec,) in spark.sql(f"SHOW PARTITIONS {table}").collect():
+        month, state = (unquote(x.partition("=")[2]) for x in spec.split("/"))
+        state = None if state in ("__HIVE_DEFAULT_PARTITION__", "null") else state
+        if month in months and (month, state) not in loaded:
+            value = "null" if state is None else "'" + state.replace("\\", "\\\\").replace("'", "\\'") + "'"
+            spark.sql(f"ALTER TABLE {table} DROP IF EXISTS PARTITION (month = DATE'{month}', state_part = {value})")
     spark.catalog.refreshTable(table)
     return spark.table(table).select(*schemas.TXN_COLUMNS, "month")
 

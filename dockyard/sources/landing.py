@@ -81,14 +81,14 @@ def convert(raw: Column, type_name: str) -> Column:
 def parse_feed(lines: DataFrame, feed: Feed) -> DataFrame:
     """Typed rows of the non-blank, non-header lines of ``feed``.
 
-    Adds ``file``, ``line_no``, ``text``, ``n_fields`` (RFC 4180 count),
+    Adds ``file``, ``line_no``, the raw ``line``, ``text``, ``n_fields`` (RFC 4180 count),
     the typed columns, and ``bad_<column>`` flags for non-empty fields that
     are not valid values of their type (the typed value is then null).
     """
     df = feed_lines(lines, feed).where(~F.col("is_blank") & ~F.col("is_header"))
     raw = csv_fields(F.col("text"), [f"_{c}" for c in feed.columns])
-    df = df.select("file", "line_no", "text", field_count("text").alias("n_fields"), raw.alias("_r"))
-    cols = ["file", "line_no", "text", "n_fields"]
+    df = df.select("file", "line_no", "line", "text", field_count("text").alias("n_fields"), raw.alias("_r"))
+    cols = ["file", "line_no", "line", "text", "n_fields"]
     for c, t in zip(feed.columns, feed.types):
         r = F.col(f"_r._{c}")
         typed = convert(r, t)

@@ -16,3 +16,15 @@ def read_table_files(spark: SparkSession, data_dir: str, name: str) -> DataFrame
     projections reach the scan (``PushedFilters`` / ``ReadSchema``).
     """
     return spark.read.parquet(table_path(data_dir, name))
+
+
+def stream_table_files(spark: SparkSession, path: str, schema: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """The Parquet files at ``path``, a folder of part files or a single file,
+    read as a stream.  A missing path fails instead of giving no rows."""
+    path = path.rstrip("/")
+    spark.read.schema(schema).parquet(path)
+    reader = spark.readStream.schema(schema)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    # file streams take a single file only through a pattern; this one matches just the path
+    return reader.parquet(f"{path[:-1]}[{path[-1]}]")

@@ -5,43 +5,44 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dockyard.functions.times import to_instant
 from dockyard.operators.changes import IMAGE, distinct_changes
 from dockyard.sinks.table import current_or_empty, replace_table_atomically
 
 
-def table_stream(spark: SparkSession, folder: str, schema: str, glob: str = "*.parquet",
-                 max_files_per_trigger: int | None = None) -> DataFrame:
-    """New Parquet files of an append-only table, read as a stream."""
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", glob)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
-
-
-def distinct_rows_stream(rows: DataFrame, event_time: str = "loaded_at", delay: str = "1 day") -> DataFrame:
-    """Each distinct whole row once.  Exact repeats share ``event_time``, so
-    the deduplication state is bounded by the watermark on it; rows loaded
-    late keep their own (later) load time and are still kept once.  NaN is
-    made canonical first so that every NaN compares equal."""
-    cols = []
-    for f in rows.schema.fields:
-        c = F.col(f.name)
-        if f.dataType.typeName() in ("double", "float"):
-            c = F.when(F.isnan(c), F.lit(float("nan"))).otherwise(c).alias(f.name)
-        cols.append(c)
-    keyed = rows.select(*cols, to_instant(event_time).alias("_event_instant"))
-    return (keyed.withWatermark("_event_instant", delay)
-            .dropDuplicates(rows.columns + ["_event_instant"]).drop("_event_instant"))
-
-
-def run_distinct_rows(rows: DataFrame, out: str, checkpoint: str, event_time: str = "loaded_at",
-                      delay: str = "1 day"):
-    """Append each distinct row once to Parquet under ``out``; the file
-    sink's log and the checkpoint make restarts exactly-once."""
-    return (distinct_rows_stream(rows, event_time, delay).writeStream.outputMode("append")
-            .format("parquet").option("checkpointLocation", checkpoint)
-            .trigger(availableNow=True).start(out))
+def _one_nan(rows: DataFrame) -> DataFrame:
+    """NaN made canonical, so that every NaN compares equal."""
+    return rows.select(*(F.when(F.isnan(f.name), F.lit(float("nan"))).otherwise(F.col(f.name)).alias(f.name)
+                         if f.dataType.typeName() in ("double", "float") else F.col(f.name) for f in rows.schema.fields))
+
+
+def read_distinct_rows(spark: SparkSession, out: str, schema: str) -> DataFrame:
+    """The rows kept so far, without the folders' own columns."""
+    rows = spark.read.schema(schema + ", batch_id bigint, load_date date").parquet(out)
+    return rows.drop("batch_id", "load_date")
+
+
+def add_distinct_rows(batch: DataFrame, batch_id: int, out: str, event_time: str = "loaded_at") -> None:
+    """Add the batch's rows that are not under ``out`` yet.  Copies of a row
+    share ``event_time``, so only the load dates of the batch are compared, and
+    no row is too late.  A replayed batch replaces its own folder."""
+    new = _one_nan(batch).distinct().withColumn("load_date", F.to_date(event_time)).persist()
+    try:
+        dates = [r[0] for r in new.select("load_date").distinct().collect()]
+        if batch_id > 0 and dates:
+            held = batch.sparkSession.read.schema(f"{', '.join(f'`{f.name}` {f.dataType.simpleString()}' for f in batch.schema.fields)}, batch_id bigint, load_date date").parquet(out)
+            fresh = new.subtract(held.where((F.col("batch_id") < batch_id) & F.col("load_date").isin(dates)).select(*new.columns))
+        else:
+            fresh = new
+        fresh.write.mode("overwrite").partitionBy("load_date").parquet(f"{out}/batch_id={batch_id}")
+    finally:
+        new.unpersist()
+
+
+def run_distinct_rows(rows: DataFrame, out: str, checkpoint: str, event_time: str = "loaded_at"):
+    """Keep each distinct row once in Parquet under ``out``, however the rows
+    are split into batches and however often the query restarts."""
+    return (rows.writeStream.foreachBatch(lambda df, i: add_distinct_rows(df, i, out, event_time))
+            .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
 
 
 STATE_SCHEMA = ("uniqueid bigint, op string, drugname string, brand string, price double, "

@@ -1,17 +1,12 @@
 """Event-time window totals of the live transactions, as a stream.
 
-The query parses the topic, drops late events (more than an hour older
-than their arrival), removes redeliveries within the watermark, and sums
-five-minute windows per state in append mode: a window is emitted once,
-after the watermark passes its end.
-
-Redelivered copies carry the same event time and a later arrival, so a
-copy is late whenever the first delivery is; dropping late records before
-deduplication therefore keeps exactly the first deliveries that count.
-
-When the input is finite (``availableNow``), windows still open at the end
-are flushed once from the landed, deduplicated transactions, so the final
-output covers every window.
+Every micro-batch is landed first (``streaming.landing``), which removes
+redeliveries for good.  A window closes once every partition of the topic has
+delivered all records up to more than an hour after its end: by the lateness
+rule nothing that arrives later can count.  Closed windows are totalled from the
+landed rows and written once.  As arrival times decide, not a watermark, an
+event is dropped only for being late, never for the way the topic is split
+into batches.
 """
 
 from __future__ import annotations
@@ -19,39 +14,63 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dockyard.functions.times import to_instant, to_utc_wall_clock
-from dockyard.plans.live import not_late, window_totals
-from dockyard.streaming.topic import valid_transactions
+from dockyard.plans.live import window_totals
+from dockyard.streaming.landing import TopicStore, land_batch, read_landed
 
 WINDOW_COLUMNS = "window_start timestamp_ntz, window_end timestamp_ntz, state string, txn_count bigint, amount_total double"
+PROGRESS_COLUMNS = "kpartition int, low bigint, high bigint, records bigint, arrived timestamp_ntz, closed timestamp_ntz"
 
 
-def window_totals_stream(records: DataFrame, minutes: int = 5, watermark: str = "2 hours") -> DataFrame:
-    """Streaming DataFrame of closed windows.  ``watermark`` must exceed the
-    one-hour lateness rule plus producers' clock skew."""
-    v = not_late(valid_transactions(records)).withColumn("_t", to_instant("event_time"))
-    d = v.withWatermark("_t", watermark).dropDuplicatesWithinWatermark(["txn_id"])
-    w = F.window("_t", f"{minutes} minutes")
-    return (d.groupBy(w.alias("w"), "state")
-            .agg(F.count(F.lit(1)).alias("txn_count"), F.sum("amount").alias("amount_total"))
-            .select(to_utc_wall_clock("w.start").alias("window_start"),
-                    to_utc_wall_clock("w.end").alias("window_end"), "state", "txn_count", "amount_total"))
-
-
-def run_window_totals(records: DataFrame, out: str, checkpoint: str, minutes: int = 5,
-                      watermark: str = "2 hours"):
-    """Append closed windows to Parquet under ``out`` (exactly once through
-    the file sink's log and the checkpoint).  Returns the query."""
-    return (window_totals_stream(records, minutes, watermark).writeStream.outputMode("append")
-            .format("parquet").option("checkpointLocation", checkpoint)
-            .trigger(availableNow=True).start(out))
-
-
-def flush_open_windows(spark: SparkSession, emitted: DataFrame, dedup: DataFrame, out: str,
-                       minutes: int = 5) -> DataFrame:
-    """At end of input: write the windows the stream has not emitted yet
-    (computed from the deduplicated transactions) to ``out``, replacing any
-    earlier flush, and return all windows."""
-    tail = window_totals(dedup, minutes).join(emitted.select("window_start"), "window_start", "left_anti")
-    tail.write.mode("overwrite").parquet(out)
-    return emitted.unionByName(spark.read.schema(WINDOW_COLUMNS).parquet(out))
+def _between(spark: SparkSession, store: TopicStore, after, until, minutes: int) -> DataFrame:
+    """Totals of the windows that end after ``after`` and by ``until`` (None: no
+    bound), from the event dates concerned."""
+    rows = read_landed(spark, store)
+    if after is not None:
+        rows = rows.where(F.col("event_date") >= F.to_date(F.lit(after) - F.expr(f"INTERVAL {minutes} MINUTES")))
+    if until is not None:
+        rows = rows.where(F.col("event_date") <= F.to_date(F.lit(until)))
+    totals = window_totals(rows, minutes)
+    if after is not None:
+        totals = totals.where(F.col("window_end") > F.lit(after))
+    return totals if until is None else totals.where(F.col("window_end") <= F.lit(until))
+
+
+def _progress(spark: SparkSession, root: str, batch_id: int) -> DataFrame:
+    """How far each topic partition had come after the batch before."""
+    if batch_id == 0:
+        return spark.createDataFrame([], PROGRESS_COLUMNS)
+    return spark.read.schema(PROGRESS_COLUMNS).parquet(f"{root}/progress/after={batch_id - 1}")
+
+
+def close_windows(batch: DataFrame, batch_id: int, root: str, partitions: int, minutes: int) -> None:
+    """Land one batch and write the windows it closes.  A replayed batch
+    replaces its own output."""
+    spark, store = batch.sparkSession, TopicStore(f"{root}/topic")
+    land_batch(batch, batch_id, store)
+    before = _progress(spark, root, batch_id)
+    closed = before.agg(F.max("closed")).first()[0]
+    own = batch.select("kpartition", F.col("koffset").alias("low"), F.col("koffset").alias("high"), F.lit(1).cast("long").alias("records"), F.col("kafka_ts").alias("arrived"))
+    arrived = (own.unionByName(before.drop("closed")).groupBy("kpartition")
+               .agg(F.min("low").alias("low"), F.max("high").alias("high"), F.sum("records").alias("records"), F.max("arrived").alias("arrived")))
+    # files may come in any order: a partition counts while no offset is missing
+    whole = F.col("records") == F.col("high") - F.col("low") + 1
+    seen, least = arrived.agg(F.count(F.when(whole, 1)), F.min(F.col("arrived") - F.expr("INTERVAL 1 HOUR"))).first()
+    until = least if seen >= partitions and (closed is None or least > closed) else closed
+    newly = _between(spark, store, closed, until, minutes) if until != closed else spark.createDataFrame([], WINDOW_COLUMNS)
+    newly.write.mode("overwrite").parquet(f"{root}/closed/batch_id={batch_id}")
+    arrived.withColumn("closed", F.lit(until).cast("timestamp_ntz")).write.mode("overwrite").parquet(f"{root}/progress/after={batch_id}")
+
+
+def land_window_totals(records: DataFrame, root: str, partitions: int = 12, minutes: int = 5):
+    """Start the query over topic records; ``partitions`` is the topic's number
+    of partitions.  Closed windows are under ``root``/closed."""
+    return (records.writeStream.foreachBatch(lambda df, i: close_windows(df, i, root, partitions, minutes))
+            .option("checkpointLocation", f"{root}/_checkpoint").trigger(availableNow=True).start())
+
+
+def remaining_windows(spark: SparkSession, root: str, minutes: int = 5) -> DataFrame:
+    """At the end of a finite input: the closed windows, and the totals of those
+    still open."""
+    closed = spark.read.schema(PROGRESS_COLUMNS).parquet(f"{root}/progress").agg(F.max("closed")).first()[0]
+    emitted = spark.read.schema(WINDOW_COLUMNS).parquet(f"{root}/closed").drop("batch_id")
+    return emitted.unionByName(_between(spark, TopicStore(f"{root}/topic"), closed, None, minutes))

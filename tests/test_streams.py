@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
 from dockyard import schemas
-from dockyard.plans import drug_changes, streams
+from dockyard.plans import drug_changes, streams, live
 from dockyard.sources.tables import read_table_files
 from dockyard.store import new_dir, unique_name
-from dockyard.streaming.tables import current_drugs, run_change_merge, run_distinct_rows
+from dockyard.streaming.tables import current_drugs, read_distinct_rows, run_change_merge, run_distinct_rows
 from tests.conftest import assert_same_rows, duck
 
 
@@ -25,19 +26,31 @@ def test_patient_stream_dedup(spark, small_dir, odd_dir):
 def test_patient_stream_restart_keeps_rows_once(spark, odd_dir):
     patients = read_table_files(spark, odd_dir, "patients")
     folder = new_dir(spark, "patients-split")
-    # Repeated rows share loaded_at; split by load day so copies arrive together.
-    for i, part in enumerate([F.col("loaded_at") < "2021-12-01", F.col("loaded_at") >= "2021-12-01"]):
-        patients.where(part).coalesce(1).write.parquet(f"{folder}/p{i}")
+    # Every file spans all load days, so later batches bring rows of earlier days.
+    for i in range(3):
+        patients.where(F.pmod("patientid", F.lit(3)) == i).coalesce(1).write.parquet(f"{folder}/p{i}")
     root = new_dir(spark, "pd")
     stream = lambda: (spark.readStream.schema(schemas.PATIENTS).option("maxFilesPerTrigger", 1)
                       .option("recursiveFileLookup", "true").parquet(folder))
     run_distinct_rows(stream(), f"{root}/rows", f"{root}/ck").awaitTermination()
     run_distinct_rows(stream(), f"{root}/rows", f"{root}/ck").awaitTermination()
-    got = spark.read.schema(schemas.PATIENTS).parquet(f"{root}/rows")
+    got = read_distinct_rows(spark, f"{root}/rows", schemas.PATIENTS)
     expected = duck("SELECT DISTINCT * FROM patients", odd_dir)
     assert_same_rows(got, expected, list(expected.columns))
 
 
+def test_streams_read_tables_stored_as_folders(spark, odd_dir):
+    folder = new_dir(spark, "tables")
+    for name in ("patients", "pos_events"):
+        read_table_files(spark, odd_dir, name).repartition(3).write.parquet(f"{folder}/{name}.parquet")
+    expected = duck("SELECT DISTINCT * FROM patients", odd_dir)
+    assert_same_rows(streams.patient_stream_dedup_job(spark, folder), expected, list(expected.columns))
+    expected = duck(live.POS_STREAM_PARSE_SQL, odd_dir)
+    assert_same_rows(live.pos_stream_parse_job(spark, folder), expected, list(expected.columns))
+    with pytest.raises(Exception, match="PATH_NOT_FOUND|does not exist"):
+        streams.patient_stream_dedup_job(spark, folder + "/missing")
+
+
 def test_stream_apply_changes_equals_batch(spark, small_dir, odd_dir):
     for d in (small_dir, odd_dir):
         expected = duck(drug_changes.APPLY_DRUG_CHANGES_SQL, d)
