@@ -102,8 +102,9 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
     with consistent placeholder values; n_changed of the n_values differ from
     the item's own, so 0 means a verbatim copy.
 
-    Values are consistent if at least ``percent`` of the distinct (item value,
-    document value) pairs are needed to give every item value one partner.
+    An item value that the document has in its place is settled.  The others are
+    consistent if they number at least ``percent`` of the distinct document
+    values found in their places, that is, if each has one partner.
     Items or documents of fewer than five words, null or empty texts match
     nothing.  Repeated rows give one result row.  Other columns are ignored."""
     pick = lambda df, key: df.select(F.col(key).cast("long").alias("id"), F.col(text_col).alias("text"))
@@ -119,10 +120,12 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
     both = (found.join(items.select(F.col("id").alias("item"), "code", F.col("slots").alias("own")), "code").groupBy("id", "item", "code")
             .agg(F.array_distinct(F.flatten(F.collect_set(F.filter(F.arrays_zip("own", "slots"), lambda x: x["own"] != 0)))).alias("pairs")))
     pairs = F.array_distinct(F.flatten(F.collect_set("pairs")))
+    owners = lambda found: F.array_distinct(F.transform(found, lambda x: x["own"]))
+    unchanged = owners(F.filter("pairs", lambda x: x["own"] == x["slots"]))
     return (both.groupBy("id", "item").agg(F.count("code").alias("n_found"), pairs.alias("pairs")).join(sizes, "item")
-            .withColumns({"n_values": F.size(F.array_distinct(F.transform("pairs", lambda x: x["own"]))).cast("long"),
-                          "n_changed": F.size(F.array_distinct(F.transform(F.filter("pairs", lambda x: x["own"] != x["slots"]), lambda x: x["own"]))).cast("long")})
-            .where((100 * F.col("n_found") >= percent * F.col("n_windows")) & (100 * F.col("n_values") >= percent * F.size("pairs")))
+            .withColumn("same", unchanged).withColumn("changed", F.filter("pairs", lambda x: ~F.array_contains("same", x["own"])))
+            .withColumns({"n_values": F.size(owners(F.col("pairs"))).cast("long"), "n_changed": F.size(owners(F.col("changed"))).cast("long")})
+            .where((100 * F.col("n_found") >= percent * F.col("n_windows")) & (100 * F.col("n_changed") >= percent * F.size("changed")))
             .select(F.col("id").alias(id_col), F.col("item").alias(item_col), "n_windows", "n_found", "n_values", "n_changed"))
 
 

@@ -3,11 +3,12 @@ on full shingle sets and union-find grouping.
 
 Documents with equal shingle sets form one class and go on as one row, so a
 text copied a million times costs no more than one text.  Each band bucket
-picks one member at random as its meeting point; the others are compared with
-it, never with each other, so a bucket of any size gives a linear number of
-pairs.  Two similar documents share about a third of the bands, and every band
-draws another meeting point, so they meet directly or through a chain of
-confirmed links.
+has a few meeting points: the member that shares the most buckets with others,
+which is usually the text that the rest was copied from, and some drawn at
+random.  The others are compared with these, never with each other, so a bucket
+of any size gives a linear number of pairs.  Two similar documents share about a
+third of the bands, and every band draws other meeting points, so they meet
+directly or through a chain of confirmed links.
 """
 
 from __future__ import annotations
@@ -28,6 +29,7 @@ from dockyard.operators.components import connected_components
 from dockyard.sources.tables import read_table_files
 
 SLOTS, BANDS = 128, 32
+MEETING_POINTS = 4  # drawn in each bucket, besides the member with the most company
 _BLOCK_SETS = 256
 
 
@@ -105,8 +107,11 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     full = sketches.where("set_code is not null and id is not null")
     classes = full.groupBy("set_code").agg(F.min("id").alias("id"))
     entries = (full.join(classes.select("id", "set_code"), ["id", "set_code"], "left_semi").select("id", F.explode("bands").alias("band")))
-    meeting = (entries.groupBy("band").agg(F.min(F.struct(F.xxhash64("id", "band"), "id")).alias("m"), F.min("id").alias("low"), F.max("id").alias("high"))
-               .where("low < high").select("band", F.col("m.id").alias("b")))
+    sizes = entries.groupBy("band").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
+    company = entries.join(sizes, "band").groupBy("id").agg(F.sum("size").alias("company"))
+    drawn = [F.min(F.struct(F.xxhash64("id", "band", F.lit(k)), "id"))["id"] for k in range(MEETING_POINTS)]
+    meeting = (entries.join(company, "id").groupBy("band").agg(F.array_distinct(F.array(F.max(F.struct("company", "id"))["id"], *drawn)).alias("points"))
+               .select("band", F.explode("points").alias("b")))
     pairs = written(entries.join(meeting, "band").where("id != b").groupBy(F.col("id").alias("a"), "b")
                     .agg(F.count(F.lit(1)).alias("shared")), "pairs")
     compared = join_side(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct(), "compared")
