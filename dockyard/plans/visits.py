@@ -65,11 +65,13 @@ def latest_brand(drugs: DataFrame) -> DataFrame:
 
 
 def brand_share(patients: DataFrame, drugs: DataFrame) -> DataFrame:
-    """Share of distinct visits by manufacturer (null brand is a group)."""
-    p = deduplicate(patients).where(F.col("drugid").isNotNull()).select("drugid")
+    """Share of distinct visits by manufacturer (null brand is a group).
+    Visits are counted per drug before the join, so no drug's visits meet in one task."""
+    p = (deduplicate(patients).where(F.col("drugid").isNotNull())
+         .groupBy("drugid").agg(F.count(F.lit(1)).alias("visits")))
     brands = latest_brand(drugs)
     joined = p.join(brands, p["drugid"] == brands["uniqueid"], "left")
-    counts = joined.groupBy("brand").agg(F.count(F.lit(1)).alias("visits"))
+    counts = joined.groupBy("brand").agg(F.sum("visits").alias("visits"))
     # One row per manufacturer reaches this window: the total is taken over
     # the aggregated counts, not over visits.
     total = F.sum("visits").over(Window.partitionBy())

@@ -33,10 +33,6 @@ def write_warehouse(
         insert(df, name, overwrite=(mode == "overwrite"))
         return
     if warehouse.format != "jdbc":
-        writer = df.write.format(warehouse.format).options(**warehouse.spark_options())
-        writer = writer.option("dbtable", table)
-        if warehouse.staging_dir:
-            writer = writer.option("tempdir", warehouse.staging_dir)
-        writer.mode(mode).save()
+        df.write.format(warehouse.format).options(**warehouse.bulk_options(table)).mode(mode).save()
         return
     write_jdbc(df, warehouse, table, mode=mode)
