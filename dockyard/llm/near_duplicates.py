@@ -8,7 +8,9 @@ which is usually the text that the rest was copied from, and some drawn at
 random.  The others are compared with these, never with each other, so a bucket
 of any size gives a linear number of pairs.  Two similar documents share about a
 third of the bands, and every band draws other meeting points, so they meet
-directly or through a chain of confirmed links.
+directly or through a chain of confirmed links.  Whatever then still stands
+outside the largest group of its bucket, like a copy that resembles a single
+member of a large family, is compared with the whole bucket.
 """
 
 from __future__ import annotations
@@ -30,6 +32,7 @@ from dockyard.sources.tables import read_table_files
 
 SLOTS, BANDS = 128, 32
 MEETING_POINTS = 4  # drawn in each bucket, besides the member with the most company
+OUTSIDERS = 64  # of a bucket, compared with all of it; of more than these, a share drawn anew in each band
 _BLOCK_SETS = 256
 
 
@@ -92,6 +95,22 @@ def _groups(links: DataFrame) -> DataFrame:
     return connected_components(links.mapInPandas(_forests, "src long, dst long"))
 
 
+def _outside_pairs(entries: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b), a < b, of a document outside its bucket's largest group and
+    any of the bucket that is in another group and near enough in size."""
+    placed = (entries.join(groups.withColumnRenamed("node", "id"), "id", "left")
+              .select("band", "id", "n_shingles", F.coalesce("component", "id").alias("group")))
+    split = (placed.groupBy("band", "group").agg(F.count(F.lit(1)).alias("n")).groupBy("band")
+             .agg(F.max(F.struct("n", "group")).alias("largest"), F.sum("n").alias("all"), F.count(F.lit(1)).alias("groups")).where("groups > 1")
+             .select("band", F.col("largest.group").alias("largest"), (F.col("all") - F.col("largest.n")).alias("outsiders")))
+    apart = written(placed.join(split, "band"), "apart")
+    outside = apart.where((F.col("group") != F.col("largest")) & (F.pmod(F.xxhash64("id", "band"), F.col("outsiders")) < OUTSIDERS))
+    near = 100 * F.least("n_shingles", "n_outside") >= percent * F.greatest("n_shingles", "n_outside")
+    return (outside.select("band", F.col("id").alias("outsider"), F.col("group").alias("outer"), F.col("n_shingles").alias("n_outside"))
+            .join(apart, "band").where((F.col("group") != F.col("outer")) & near)
+            .select(F.least("id", "outsider").alias("a"), F.greatest("id", "outsider").alias("b")).distinct())
+
+
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", size: int = 5,
                     percent: int = 75) -> DataFrame:
     """Per row: id, n_shingles, component_id (smallest id of the group of
@@ -106,7 +125,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     sketches = written(docs.mapInArrow(_sketches(size), "id long, n_shingles long, set_code long, bands array<long>"), "sketches")
     full = sketches.where("set_code is not null and id is not null")
     classes = full.groupBy("set_code").agg(F.min("id").alias("id"))
-    entries = (full.join(classes.select("id", "set_code"), ["id", "set_code"], "left_semi").select("id", F.explode("bands").alias("band")))
+    entries = (full.join(classes.select("id", "set_code"), ["id", "set_code"], "left_semi")
+               .select("id", "n_shingles", F.explode("bands").alias("band")))
     sizes = entries.groupBy("band").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
     company = entries.join(sizes, "band").groupBy("id").agg(F.sum("size").alias("company"))
     drawn = [F.min(F.struct(F.xxhash64("id", "band", F.lit(k)), "id"))["id"] for k in range(MEETING_POINTS)]
@@ -126,7 +146,13 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
              .where(F.coalesce("a_group", "a") != F.coalesce("b_group", "b")))
     more = written(_verified(apart, texts, size, percent), "links")
     if not more.isEmpty():
-        groups = _groups(links.unionByName(more))
+        links = links.unionByName(more)
+        groups = written(_groups(links), "groups")
+    compared_before = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+    rest = _outside_pairs(entries, groups, percent).join(compared_before, ["a", "b"], "left_anti")
+    last = written(_verified(rest, texts, size, percent), "links")
+    if not last.isEmpty():
+        groups = _groups(links.unionByName(last))
 
     named = classes.join(groups.withColumnRenamed("node", "id"), "id", "left").select("set_code", F.coalesce("component", "id").alias("component_id"))
     return (sketches.select("id", "n_shingles", "set_code").join(named, "set_code", "left")
