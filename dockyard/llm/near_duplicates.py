@@ -166,7 +166,13 @@ def near_duplicates_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def without_near_duplicates(docs: DataFrame) -> DataFrame:
-    """``docs`` with one document of each near-duplicate group left: the one
-    with the smallest doc_id.  Rows without an id or text stay."""
-    extra = join_side(near_duplicates(docs).where(~F.col("kept")).select("doc_id").distinct(), "extra")
-    return docs.join(extra, "doc_id", "left_anti")
+    """``docs`` with one row of each near-duplicate group left: the one with the
+    smallest doc_id, or any one of several with that id.  Rows without an id are
+    compared like others and give way to rows with one.  Rows without text stay."""
+    # ids may be missing or repeated, so the rows get numbers of their own
+    numbered = written(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered")
+    groups = written(near_duplicates(numbered, "_row").select("_row", "component_id"), "groups")
+    first = (groups.join(numbered.select("_row", "doc_id"), "_row").groupBy("component_id")
+             .agg(F.min(F.struct(F.isnull("doc_id"), "doc_id", "_row"))["_row"].alias("_row")))
+    extra = join_side(groups.select("_row").join(first, "_row", "left_anti"), "extra")
+    return numbered.join(extra, "_row", "left_anti").select(*docs.columns)

@@ -38,3 +38,17 @@ def test_stage_takes_odd_and_no_rows(spark, small_dir, rows, name, stage):
     if name == "near_duplicates":
         assert 30 not in kept and {20, 21, 22} <= kept
     assert stage(spark, spark.createDataFrame([], COLUMNS), small_dir).count() == 0
+
+
+def test_one_row_of_equal_documents_survives_two_stages(spark, small_dir):
+    texts = {name: _prose(seed, 90) for seed, name in enumerate(["twice", "no id", "some ids", "one id", "same id"], 100)}
+    rows = [(1, texts["twice"])] * 2 + [(None, texts["no id"])] * 2 + [(None, texts["some ids"]), (3, texts["some ids"]), (2, texts["some ids"])]
+    rows += [(4, texts["one id"]), (4, texts["same id"]), (None, None), (None, None)]
+    docs = spark.createDataFrame([(i, t, "en", "web", 1) for i, t in rows], COLUMNS).repartition(3)
+    expected = sorted([(1, texts["twice"]), (None, texts["no id"]), (2, texts["some ids"]), (4, texts["one id"]), (4, texts["same id"]),
+                       (None, None), (None, None)], key=str)
+    stages = dict(corpus_pipeline.STAGES)
+    once = stages["near_duplicates"](spark, docs, small_dir)
+    assert sorted(((r["doc_id"], r["text"]) for r in once.collect()), key=str) == expected
+    clean = stages["repeated_text"](spark, once, small_dir).where("text is not null")
+    assert sorted(((r["doc_id"], r["text"]) for r in clean.collect()), key=str) == [x for x in expected if x[1]]
