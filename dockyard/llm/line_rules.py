@@ -66,7 +66,8 @@ def apply_line_rules(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
                      min_words: int = 50, repeat_percent: int = 50, host_percent: int = 10, host_texts: int = 20,
                      removed_percent: int = 80) -> DataFrame:
     """Per row: id, the text measures, base_failed, removed_words,
-    removed_lines (codes of the lines to remove) and kept.
+    removed_lines (codes of the lines to remove), kept, and host and text_code,
+    which tell apart rows of equal or missing id.
 
     ``base_failed``: fewer than ``min_words`` words, or more than
     ``repeat_percent`` of the words repeat in three-word windows.  A line is
@@ -95,21 +96,25 @@ def apply_line_rules(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
             .withColumns({"base_failed": failed, "removed_words": F.coalesce("removed_words", F.lit(0))})
             .select(F.col("id").alias(id_col), "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
                     (~F.col("base_failed") & (100 * F.col("removed_words") <= removed_percent * F.col("n_words"))).alias("kept"),
-                    "removed_words", "removed_lines"))
+                    "removed_words", "removed_lines", "host", "text_code"))
 
 
 def line_rules_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which documents pass the quality rules, with the measures behind each verdict."""
-    return apply_line_rules(read_table_files(spark, data_dir, "documents")).drop("removed_lines")
+    return apply_line_rules(read_table_files(spark, data_dir, "documents")).drop("removed_lines", "host", "text_code")
 
 
 def clean_by_line_rules(docs: DataFrame) -> DataFrame:
     """``docs`` without rejected documents and without lines common to their
-    host; n_chars follows the text.  Rows that repeat a doc_id share a verdict."""
+    host; n_chars follows the text.  Each text is judged by itself, also where
+    ids are missing or repeated."""
     columns = docs.columns
-    verdicts = join_side(apply_line_rules(docs).where("not kept or removed_lines is not null").groupBy(F.col("doc_id").alias("_id"))
+    # rows of equal id, host and text have equal verdicts
+    verdicts = join_side(apply_line_rules(docs).where("not kept or removed_lines is not null").groupBy(F.col("doc_id").alias("_id"), F.col("host").alias("_host"), F.col("text_code").alias("_code"))
                          .agg(F.min("kept").alias("_kept"), F.flatten(F.collect_set("removed_lines")).alias("_lines")), "verdicts", 200_000)
+    same = (F.col("doc_id").eqNullSafe(F.col("_id")) & (F.coalesce(F.col("source").cast("string"), F.lit("")) == F.col("_host"))
+            & (F.xxhash64(F.coalesce("text", F.lit(""))) == F.col("_code")))
     rest = F.array_join(F.filter(F.split("text", "\n", -1), lambda x: ~F.array_contains("_lines", _line_code(x))), "\n")
-    out = docs.join(verdicts, F.col("doc_id").eqNullSafe(F.col("_id")), "left").where("coalesce(_kept, true)")
+    out = docs.join(verdicts, same, "left").where("coalesce(_kept, true)")
     out = out.withColumn("text", F.when(F.size("_lines") > 0, rest).otherwise(F.col("text")))
     return out.withColumn("n_chars", F.when(F.size("_lines") > 0, F.length("text").cast("long")).otherwise(F.col("n_chars"))).select(*columns)

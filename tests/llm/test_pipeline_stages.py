@@ -52,3 +52,10 @@ def test_one_row_of_equal_documents_survives_two_stages(spark, small_dir):
     assert sorted(((r["doc_id"], r["text"]) for r in once.collect()), key=str) == expected
     clean = stages["repeated_text"](spark, once, small_dir).where("text is not null")
     assert sorted(((r["doc_id"], r["text"]) for r in clean.collect()), key=str) == [x for x in expected if x[1]]
+
+
+def test_rejected_text_takes_no_other_text_along(spark, small_dir):
+    rows = [(None, _prose(200, 90)), (None, "too short"), (5, _prose(201, 90)), (5, "also short")]
+    docs = spark.createDataFrame([(i, t, "en", "web", 1) for i, t in rows], COLUMNS)
+    out = dict(corpus_pipeline.STAGES)["quality_rules"](spark, docs, small_dir)
+    assert {(r["doc_id"], r["text"]) for r in out.collect()} == {rows[0], rows[2]}
