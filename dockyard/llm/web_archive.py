@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dockyard.llm.tables import join_side
 from dockyard.sources.tables import read_table_files
 from dockyard.store import new_dir
 
@@ -27,7 +28,7 @@ _BATCH_BYTES = 4 << 20
 
 
 def _identifier(kind: str, key: Column) -> Column:
-    h = F.md5(F.concat(F.lit(kind + ":"), key.cast("string")))
+    h = F.md5(F.concat(F.lit(kind + ":"), key))
     return F.concat(F.lit("<urn:uuid:"), F.concat_ws("-", *(F.substring(h, a, n) for a, n in ((1, 8), (9, 4), (13, 4), (17, 4), (21, 12)))), F.lit(">"))
 
 
@@ -39,36 +40,62 @@ def _record(kind: Column | str, fields: dict[str, Column], body: Column) -> Colu
                                 F.concat(F.lit("Content-Length: "), F.octet_length(body).cast("string"))), F.lit(END), body)
 
 
+def _key(page_id: Column, url: Column, copy: Column) -> Column:
+    """A text for each page row; JSON leaves nulls out, so they differ from empty text."""
+    return F.to_json(F.struct(page_id.alias("id"), url.alias("url"), F.col("digest"), copy.alias("copy")))
+
+
+def _with_copy_numbers(pages: DataFrame) -> DataFrame:
+    """``pages`` (id, url, payload, digest) with ``copy``: 0, 1, 2... among equal rows."""
+    counts = pages.groupBy("id", "url", "digest").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    repeated = join_side(counts.toDF("_id", "_url", "_digest", "n"), "repeated")
+    once = pages.withColumn("copy", F.lit(0).cast("long"))
+    if repeated.isEmpty():
+        return once
+    same = F.col("id").eqNullSafe(F.col("_id")) & F.col("url").eqNullSafe(F.col("_url")) & (F.col("digest") == F.col("_digest"))
+    # one of the equal rows, multiplied in blocks, so that many copies spread over tasks
+    again = (pages.join(repeated, same).dropDuplicates(["id", "url", "digest"])
+             .withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), F.col("n") - 1, F.lit(RECORDS_PER_FILE).cast("long"))))
+             .repartition("digest", "id", "url", "block")
+             .withColumn("copy", F.explode(F.sequence("block", F.least(F.col("block") + RECORDS_PER_FILE, F.col("n")) - 1))))
+    return once.join(repeated, same, "left_anti").unionByName(again.select(*once.columns))
+
+
 def write_archives(pages: DataFrame, path: str, id_col: str = "page_id", url_col: str = "url", payload_col: str = "html",
                    date: str = "1970-01-01T00:00:00Z", revisit_bytes: int = 100) -> None:
     """Write each page as a request, a response or revisit, and a metadata
     record that holds its id, into gzipped archives under ``path``.
 
     Of pages with equal payloads of at least ``revisit_bytes`` bytes, the one
-    with the smallest id is the response and the others revisit it.  A null
-    payload is empty; a null url leaves its field out.  Other columns are
+    with the smallest id is the response and the others revisit it.  Every row
+    has records of its own, also if its id is missing or repeated.  A null
+    payload or id is empty; a null url leaves its field out.  Other columns are
     ignored.  Each task writes files of its own, so no archive outgrows a
     task's share of the rows."""
     clean = F.regexp_replace(F.col(url_col), "[\\x00-\\x20]+", "")
     payload = F.coalesce(F.col(payload_col), F.lit(""))
     pages = pages.select(F.col(id_col).alias("id"), clean.alias("url"), payload.alias("payload")).withColumn("digest", F.sha2(F.encode("payload", "utf-8"), 256))
-    first = pages.where(F.octet_length("payload") >= revisit_bytes).groupBy("digest").agg(F.min("id").alias("first"), F.max("id").alias("last"))
-    pages = pages.join(first.where(F.col("first") < F.col("last")).select("digest", "first"), "digest", "left")
-
-    revisit = F.col("first") < F.col("id")
-    response = _identifier("response", F.col("id"))
+    pages = _with_copy_numbers(pages)
+    first = (pages.where(F.octet_length("payload") >= revisit_bytes).groupBy("digest")
+             .agg(F.min(F.struct(F.isnull("id").alias("no_id"), "id", "url", "copy")).alias("first"), F.count(F.lit(1)).alias("n")))
+    pages = pages.join(first.where("n > 1").select("digest", "first"), "digest", "left")
+
+    is_first = F.col("id").eqNullSafe(F.col("first.id")) & F.col("url").eqNullSafe(F.col("first.url")) & (F.col("copy") == F.col("first.copy"))
+    revisit = F.isnotnull("first") & ~is_first
+    key = _key(F.col("id"), F.col("url"), F.col("copy"))
+    response = _identifier("response", key)
     common = {"WARC-Date": F.lit(date), "WARC-Target-URI": F.col("url")}
     http = F.concat(F.lit("HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: "), F.octet_length("payload").cast("string"), F.lit(END))
     records = [
-        _record("request", {"WARC-Record-ID": _identifier("request", F.col("id")), **common, "WARC-Concurrent-To": response, "Content-Type": F.lit("application/http; msgtype=request")},
+        _record("request", {"WARC-Record-ID": _identifier("request", key), **common, "WARC-Concurrent-To": response, "Content-Type": F.lit("application/http; msgtype=request")},
                 F.concat(F.lit("GET "), F.coalesce("url", F.lit("/")), F.lit(" HTTP/1.1" + END))),
         _record(F.when(revisit, "revisit").otherwise("response"),
-                {"WARC-Record-ID": response, **common, "WARC-Refers-To": F.when(revisit, _identifier("response", F.col("first"))),
+                {"WARC-Record-ID": response, **common, "WARC-Refers-To": F.when(revisit, _identifier("response", _key(F.col("first.id"), F.col("first.url"), F.col("first.copy")))),
                  "WARC-Profile": F.when(revisit, "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"),
                  "WARC-Payload-Digest": F.concat(F.lit("sha256:"), "digest"), "Content-Type": F.lit("application/http; msgtype=response")},
                 F.when(revisit, http).otherwise(F.concat(http, "payload"))),
-        _record("metadata", {"WARC-Record-ID": _identifier("metadata", F.col("id")), **common, "WARC-Concurrent-To": response, "Content-Type": F.lit("application/warc-fields")},
-                F.concat(F.lit("id: "), F.col("id").cast("string"), F.lit("\r\n"))),
+        _record("metadata", {"WARC-Record-ID": _identifier("metadata", key), **common, "WARC-Concurrent-To": response, "Content-Type": F.lit("application/warc-fields")},
+                F.concat(F.lit("id: "), F.coalesce(F.col("id").cast("string"), F.lit("")), F.lit("\r\n"))),
     ]
     (pages.select(F.concat_ws(END, *records)).write.option("lineSep", END).option("compression", "gzip")
      .option("maxRecordsPerFile", RECORDS_PER_FILE).text(path))
@@ -143,7 +170,7 @@ def page_archive_job(spark: SparkSession, data_dir: str) -> DataFrame:
     path = new_dir(spark, "archives")
     write_archives(read_table_files(spark, data_dir, "pages"), path)
     captures = assemble_captures(read_records(spark, path, payloads=False)).select(
-        F.regexp_extract(F.decode("metadata.payload", "utf-8"), "(?m)^id: (-?\\d+)", 1).cast("long").alias("page_id"), "record_id", "response")
+        F.nullif(F.regexp_extract(F.decode("metadata.payload", "utf-8"), "(?m)^id: (-?\\d+)", 1), F.lit("")).cast("long").alias("page_id"), "record_id", "response")
     originals = captures.where("response.type = 'response'").select(F.col("record_id").alias("original"), F.col("page_id").alias("refers_to"),
                                                                     F.col("response.payload_bytes").alias("original_bytes"))
     return (captures.join(originals, F.col("response.refers_to") == F.col("original"), "left")

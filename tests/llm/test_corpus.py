@@ -177,3 +177,15 @@ def test_archives_round_trip(spark):
     assert len(captures) == 6 and all(c["request"] and c["metadata"] for c in captures)
     payloads = {bytes(c["metadata"]["payload"]).decode().strip(): (c["response"]["type"], bytes(c["response"]["payload"]).decode()) for c in captures}
     assert payloads["id: 1"] == ("response", page) and payloads["id: 3"] == ("revisit", "") and payloads["id: 6"] == ("response", "short")
+
+
+def test_archive_has_one_capture_per_page_row(spark, tmp_path):
+    page = "<p>made up for the test</p>" * 9
+    rows = [(None, "http://a/", "one"), (None, "http://b/", "two"), (None, None, None), (None, None, None), (7, "http://c/", "old"), (7, "http://c/", "new"),
+            (8, "http://d/", page), (8, "http://d/", page), (8, "http://d/", page), (9, None, page), (None, "http://e/", page)]
+    spark.createDataFrame(rows, "page_id long, url string, html string").write.parquet(f"{tmp_path}/pages.parquet")
+    out = web_archive.page_archive_job(spark, str(tmp_path)).collect()
+    assert Counter((r["page_id"], r["payload_digest"], r["payload_bytes"]) for r in out) == Counter(
+        (i, hashlib.sha256((t or "").encode()).hexdigest(), len(t or "")) for i, _, t in rows)
+    assert Counter((r["page_id"], r["record_type"], r["refers_to"]) for r in out if r["payload_bytes"] == len(page)) == {
+        (8, "response", None): 1, (8, "revisit", 8): 2, (9, "revisit", 8): 1, (None, "revisit", 8): 1}
