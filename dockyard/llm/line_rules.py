@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dockyard.llm.tables import join_side
+from dockyard.llm.tables import join_side, written
 from dockyard.sources.tables import read_table_files
 from dockyard.store import new_dir
 
@@ -64,7 +64,7 @@ def text_measures(docs: DataFrame, text_col: str = "text") -> DataFrame:
 
 def apply_line_rules(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", host_col: str = "source",
                      min_words: int = 50, repeat_percent: int = 50, host_percent: int = 10, host_texts: int = 20,
-                     removed_percent: int = 80) -> DataFrame:
+                     removed_percent: int = 80, long_line: int = 20, few_texts: int = 5) -> DataFrame:
     """Per row: id, the text measures, base_failed, removed_words,
     removed_lines (codes of the lines to remove), kept, and host and text_code,
     which tell apart rows of equal or missing id.
@@ -72,24 +72,36 @@ def apply_line_rules(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     ``base_failed``: fewer than ``min_words`` words, or more than
     ``repeat_percent`` of the words repeat in three-word windows.  A line is
     removed if more than ``host_texts`` distinct texts of its host and more than
-    ``host_percent`` of them hold it; exact copies of a document count once.  A
-    document is rejected if base_failed, or if more than ``removed_percent`` of
-    its words are in such lines.  Null text is empty; a null host is a host of
-    its own.  Repeated rows get the same verdict."""
+    ``host_percent`` of them hold it; exact copies of a document count once.
+    For a line of ``long_line`` characters or more, one of the two is enough (the
+    share from more than ``few_texts`` texts on), but only texts that consist
+    mostly of lines of their own count then: near copies of one document share
+    their lines without these being notices of the host.  A document is rejected
+    if base_failed, or if more than ``removed_percent`` of its words are in
+    removed lines.  Null text is empty; a null host is a host of its own.
+    Repeated rows get the same verdict."""
     text = F.coalesce(F.col(text_col), F.lit(""))
     path = new_dir(docs.sparkSession, "line-rules")
     (text_measures(docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(host_col).cast("string"), F.lit("")).alias("host"), text.alias("text")), "text")
      .withColumns({"row": F.monotonically_increasing_id(), "text_code": F.xxhash64("text"),
-                   "lines": F.transform(_lines(F.col("text")), lambda x: F.struct(_line_code(x).alias("line"), _word_count(x).alias("words")))})
+                   "lines": F.transform(_lines(F.col("text")), lambda x: F.struct(_line_code(x).alias("line"), _word_count(x).alias("words"),
+                                                                               (F.length(F.btrim(x, F.lit(WHITE))) >= long_line).alias("long")))})
      .drop("text").write.option("compression", "zstd").parquet(path))
     measured = docs.sparkSession.read.parquet(path)
 
-    lines = measured.select("row", "host", "text_code", F.inline("lines"))
-    held = (lines.groupBy("host", "line", "text_code").agg(F.lit(1).alias("one"))
-            .groupBy("host", "line").agg(F.count("one").alias("texts")).where(F.col("texts") > host_texts))
+    lines = measured.select("row", "host", "text_code", "n_words", F.inline("lines"))
+    many, share = F.col("texts") > host_texts, 100 * F.col("texts") > host_percent * F.col("all_texts")
+    enough = many | (share & (F.col("texts") > few_texts))
     sizes = measured.groupBy("host", "text_code").agg(F.lit(1).alias("one")).groupBy("host").agg(F.count("one").alias("all_texts"))
-    common = held.join(sizes, "host").where(100 * F.col("texts") > host_percent * F.col("all_texts")).select("host", "line")
-    removed = (lines.join(common, ["host", "line"]).groupBy("row")
+    held = (lines.groupBy("host", "line", "text_code").agg(F.max("long").alias("long"))
+            .groupBy("host", "line").agg(F.count(F.lit(1)).alias("texts"), F.max("long").alias("long")).where(F.col("texts") > min(few_texts, host_texts))
+            .join(sizes, "host").where((many & share) | (F.col("long") & enough)).select("host", "line", "all_texts", (many & share).alias("common")))
+    repeated = written(lines.join(held, ["host", "line"]), "repeated-lines")
+    own = repeated.groupBy("row").agg(F.sum("words").alias("shared"), F.first("n_words").alias("all")).where("2 * shared < all").select("row")
+    spread = (repeated.where("not common").join(own, "row").groupBy("host", "line", "text_code").agg(F.first("all_texts").alias("all_texts"))
+              .groupBy("host", "line").agg(F.count(F.lit(1)).alias("texts"), F.first("all_texts").alias("all_texts")).where(enough)
+              .select("host", "line", F.lit(True).alias("spread")))
+    removed = (repeated.join(spread, ["host", "line"], "left").where("common or spread").groupBy("row")
                .agg(F.sum("words").alias("removed_words"), F.collect_set("line").alias("removed_lines")))
     failed = (F.col("n_words") < min_words) | (100 * F.col("n_repeat_words") > repeat_percent * F.col("n_words"))
     return (measured.join(removed, "row", "left")

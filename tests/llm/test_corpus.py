@@ -105,6 +105,18 @@ def test_line_rules(spark, docs, none, texts):
     assert line_rules.apply_line_rules(none).count() == 0
 
 
+def test_lines_of_large_and_small_hosts(spark):
+    rng, notice = random.Random(4), "All rights reserved by the owners of this site"
+    prose = lambda: "\n".join(" ".join(_words(rng, 30)) for _ in range(2))
+    rows = [(i, prose() + (f"\n{notice}\nMore" if i < 30 else ""), "large") for i in range(1000)]  # 3 % of the host
+    rows += [(i, prose() + (f"\n{notice}" if i < 2008 else ""), "small") for i in range(2000, 2050)]
+    page = [" ".join(_words(rng, 12)) for _ in range(8)]
+    rows += [(i, "\n".join([*page, " ".join(_words(rng, 12))]), "large") for i in range(3000, 3030)]  # near copies
+    verdicts = line_rules.apply_line_rules(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()
+    assert all(r["kept"] for r in verdicts)
+    assert {r["doc_id"]: len(r["removed_lines"]) for r in verdicts if r["removed_lines"]} == dict.fromkeys([*range(30), *range(2000, 2008)], 1)
+
+
 def test_decontamination_finds_copies_and_new_parameters(spark, none):
     question = "A train leaves the old station with 12 wagons and after 30 minutes it meets Alice who waits near the river with 12 apples"
     other = question.replace("12", "57").replace("30", "45").replace("Alice", "Robert")
