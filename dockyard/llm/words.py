@@ -9,12 +9,14 @@ cost per byte is a few array operations and no Python loop runs per word.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from hashlib import blake2b
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 
 BLOCK_BYTES = 1 << 20
+LONG_WORD = 512  # longer words get a cryptographic hash, since regular ones could share a prefix-sum fingerprint
 
 _GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 _BASE = 0x5851F42D4C957F2D
@@ -111,7 +113,11 @@ def words_of(texts: Texts, fold: bool = True, gaps: np.ndarray = SPACE) -> Words
     closes[:-1] |= solid[:-1] & ~solid[1:]
     start, end = np.flatnonzero(opens), np.flatnonzero(closes) + 1
     row = np.searchsorted(offsets, start, "right") - 1
-    return Words(start, end, row, span_codes(prefix_sums(data, FOLDED if fold else EXACT), start, end))
+    code = span_codes(prefix_sums(data, FOLDED if fold else EXACT), start, end)
+    for k in np.flatnonzero(end - start > LONG_WORD):
+        word = data[start[k]:end[k]].tobytes()
+        code[k] = int.from_bytes(blake2b(word.lower() if fold else word, digest_size=8).digest(), "little")
+    return Words(start, end, row, code)
 
 
 def shingles_of(words: Words, n_rows: int, size: int) -> tuple[np.ndarray, np.ndarray]:
