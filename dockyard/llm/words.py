@@ -98,8 +98,9 @@ def span_codes(sums: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarr
     return mix((sums[end] - sums[start]) * powers(len(sums))[1][start] + (end - start).astype(np.uint64) * _GOLDEN)
 
 
-def words_of(texts: Texts, fold: bool = True, gaps: np.ndarray = SPACE) -> Words:
-    """The words between bytes marked in ``gaps``, within each text."""
+def words_of(texts: Texts, fold: bool = True, gaps: np.ndarray = SPACE, starts: np.ndarray | None = None) -> Words:
+    """The words between bytes marked in ``gaps``, within each text; a word also
+    ends before each byte marked in ``starts`` (one mark per byte of the texts)."""
     data, offsets = texts.data, texts.offsets
     if not len(data):
         none = np.zeros(0, np.int64)
@@ -111,6 +112,9 @@ def words_of(texts: Texts, fold: bool = True, gaps: np.ndarray = SPACE) -> Words
     opens[1:] |= solid[1:] & ~solid[:-1]
     closes = solid & begins[1:]
     closes[:-1] |= solid[:-1] & ~solid[1:]
+    if starts is not None:
+        opens |= starts & solid
+        closes[:-1] |= starts[1:] & solid[:-1]
     start, end = np.flatnonzero(opens), np.flatnonzero(closes) + 1
     row = np.searchsorted(offsets, start, "right") - 1
     code = span_codes(prefix_sums(data, FOLDED if fold else EXACT), start, end)
