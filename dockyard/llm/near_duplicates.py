@@ -8,9 +8,9 @@ which is usually the text that the rest was copied from, and some drawn at
 random.  The others are compared with these, never with each other, so a bucket
 of any size gives a linear number of pairs.  Two similar documents share about a
 third of the bands, and every band draws other meeting points, so they meet
-directly or through a chain of confirmed links.  Whatever then still stands
-outside the largest group of its bucket, like a copy that resembles a single
-member of a large family, is compared with the whole bucket.
+directly or through a chain of confirmed links.  Where a bucket still holds
+several groups, like a large family and a copy of just one member, or many letters
+around one notice, an exact join on rare shingles finds the links between them.
 """
 
 from __future__ import annotations
@@ -21,7 +21,7 @@ from itertools import islice
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dockyard.llm.superminhash import band_codes, signatures
@@ -32,7 +32,7 @@ from dockyard.sources.tables import read_table_files
 
 SLOTS, BANDS = 128, 32
 MEETING_POINTS = 4  # drawn in each bucket, besides the member with the most company
-OUTSIDERS = 64  # of a bucket, compared with all of it; of more than these, a share drawn anew in each band
+COMMON = 256  # a shingle that more documents hold does not bring two of them together by itself
 _BLOCK_SETS = 256
 
 
@@ -95,20 +95,49 @@ def _groups(links: DataFrame) -> DataFrame:
     return connected_components(links.mapInPandas(_forests, "src long, dst long"))
 
 
-def _outside_pairs(entries: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
-    """Pairs (a, b), a < b, of a document outside its bucket's largest group and
-    any of the bucket that is in another group and near enough in size."""
+def _shingle_rows(size: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for doc, own in zip(batch.column("id").to_pylist(), shingle_sets(batch.column("text"), size)):
+                yield pa.RecordBatch.from_arrays([pa.array(own.view(np.int64)), pa.array(np.full(len(own), doc, np.int64))], ["shingle", "id"])
+    return run
+
+
+def _pairs_apart(entries: DataFrame, groups: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
+    """All pairs (a, b), a < b, of one bucket but different groups that can be
+    similar enough; every such link between two groups is among them.
+
+    Order the shingles of these documents by how many hold them, rarest first.  The
+    first shingle that two similar documents share then stands early in both: before
+    it lies at most the part that they may differ in.  If few documents hold it, a
+    join on such early shingles finds the pair.  If many do, the two share nothing but
+    common shingles, and what else they hold only parts them.  One of the two then holds
+    very little else, which few documents do that are not in one group already."""
     placed = (entries.join(groups.withColumnRenamed("node", "id"), "id", "left")
               .select("band", "id", "n_shingles", F.coalesce("component", "id").alias("group")))
-    split = (placed.groupBy("band", "group").agg(F.count(F.lit(1)).alias("n")).groupBy("band")
-             .agg(F.max(F.struct("n", "group")).alias("largest"), F.sum("n").alias("all"), F.count(F.lit(1)).alias("groups")).where("groups > 1")
-             .select("band", F.col("largest.group").alias("largest"), (F.col("all") - F.col("largest.n")).alias("outsiders")))
-    apart = written(placed.join(split, "band"), "apart")
-    outside = apart.where((F.col("group") != F.col("largest")) & (F.pmod(F.xxhash64("id", "band"), F.col("outsiders")) < OUTSIDERS))
-    near = 100 * F.least("n_shingles", "n_outside") >= percent * F.greatest("n_shingles", "n_outside")
-    return (outside.select("band", F.col("id").alias("outsider"), F.col("group").alias("outer"), F.col("n_shingles").alias("n_outside"))
-            .join(apart, "band").where((F.col("group") != F.col("outer")) & near)
-            .select(F.least("id", "outsider").alias("a"), F.greatest("id", "outsider").alias("b")).distinct())
+    split = placed.groupBy("band").agg(F.min("group").alias("least"), F.max("group").alias("most")).where("least < most").select("band")
+    buckets = written(placed.join(split, "band"), "buckets")
+    members = written(buckets.select("id", "n_shingles", "group").distinct(), "members")
+    shingles = written(texts.join(members.select("id"), "id", "left_semi").mapInArrow(_shingle_rows(size), "shingle long, id long"), "shingles")
+    holders = shingles.groupBy("shingle").agg(F.count(F.lit(1)).alias("holders")).where("holders > 1")
+    shared = written(shingles.join(holders, "shingle"), "shared")
+
+    own = Window.partitionBy("id")
+    early = (shared.withColumn("place", F.row_number().over(own.orderBy("holders", "shingle"))).withColumn("n_shared", F.count(F.lit(1)).over(own))
+             .where(F.col("holders") <= COMMON).join(members, "id")
+             .where(F.col("n_shingles") - F.col("n_shared") + F.col("place") <= F.col("n_shingles") - F.ceil(F.col("n_shingles") * percent / 100) + 1)
+             .select("shingle", "id", "n_shingles", "group"))
+    a, b = (early.toDF("shingle", k, f"n_{k}", f"group_{k}") for k in "ab")
+    rare = a.join(b, "shingle").where("a < b and group_a != group_b").where(100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b"))
+
+    parts = (members.join(shared.where(F.col("holders") > COMMON).groupBy("id").agg(F.count(F.lit(1)).alias("common")), "id")
+             .select("id", "common", (F.col("n_shingles") - F.col("common")).alias("other")))
+    able = written(buckets.join(parts.where(100 * F.col("common") >= percent * (F.col("common") + F.col("other"))), "id")
+                   .select("band", "id", "group", "common", "other"), "able")
+    a, b = (able.toDF("band", k, f"group_{k}", f"common_{k}", f"other_{k}") for k in "ab")
+    plain = (a.where(100 * F.col("common_a") >= percent * (F.col("common_a") + 2 * F.col("other_a"))).join(b, "band").where("group_a != group_b")
+             .where(100 * F.least("common_a", "common_b") >= percent * (F.greatest("common_a", "common_b") + F.col("other_a") + F.col("other_b"))))
+    return rare.select("a", "b").unionByName(plain.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))).distinct()
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", size: int = 5,
@@ -149,7 +178,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         links = links.unionByName(more)
         groups = written(_groups(links), "groups")
     compared_before = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    rest = _outside_pairs(entries, groups, percent).join(compared_before, ["a", "b"], "left_anti")
+    rest = _pairs_apart(entries, groups, texts, size, percent).join(compared_before, ["a", "b"], "left_anti")
     last = written(_verified(rest, texts, size, percent), "links")
     if not last.isEmpty():
         groups = _groups(links.unionByName(last))

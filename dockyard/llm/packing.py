@@ -27,6 +27,7 @@ from dockyard.sources.tables import read_table_files
 BLOCK_PIECES, BLOCK_SEQUENCES = 4000, 32  # a block has about so many pieces, or more if they fill fewer sequences
 REOPENED = 0.05  # of a block's sequences, the emptiest
 ISLANDS, EPOCHS = 4, 3
+TEXT_BYTES = 1 << 22  # tokenised together; a word is looked up once in each such run
 
 _PIECE = "id long, piece int, start long, length long, tokens binary"
 _ISLAND = "block long, island int, keys array<long>, lengths array<int>, population array<array<int>>, n_sequences int, quality double, done boolean"
@@ -43,7 +44,7 @@ def token_pieces(docs: DataFrame, vocabulary: str, capacity: int, end_id: int) -
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         ids_of = _known.get(definition.value) or _known.setdefault(definition.value, TokenIds(definition.value))
         for batch in batches:
-            for texts in text_blocks(batch.column("text")):
+            for texts in text_blocks(batch.column("text"), TEXT_BYTES):
                 ids, bounds = ids_of.of(texts)
                 tokens = np.insert(ids, bounds[1:], end_id).astype("<u4")
                 bounds = bounds + np.arange(len(bounds))

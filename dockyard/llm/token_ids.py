@@ -31,8 +31,9 @@ class TokenIds:
     of its file; no special tokens are added, those inside a text count as tokens."""
 
     def __init__(self, definition: str):
-        if "Lowercase" not in json.dumps(json.loads(definition)["normalizer"]):
-            raise ValueError("expected a vocabulary that lower-cases texts")
+        spec = json.loads(definition)
+        if "Lowercase" not in json.dumps(spec["normalizer"]) or r"[\\p{L}]+" not in json.dumps(spec["pre_tokenizer"]):
+            raise ValueError("expected a vocabulary that lower-cases texts and keeps runs of letters together")
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
@@ -43,7 +44,11 @@ class TokenIds:
         self.bounds, self.pool = np.zeros(1 << 16, np.int64), np.zeros(1 << 18, np.uint32)
 
     def _learn(self, codes: list[int], pieces: list[str]) -> None:
-        found = [x.ids for x in self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
+        # plain letters need no normalisation or splitting, which take most of the tokenizer's time
+        merge = self.tokenizer.model.tokenize
+        found = [[t.id for t in merge(p.lower())] if p.isascii() and p.isalpha() else None for p in pieces]
+        others = iter(self.tokenizer.encode_batch_fast([p for p, ids in zip(pieces, found) if ids is None], add_special_tokens=False))
+        found = [next(others).ids if ids is None else ids for ids in found]
         known, sizes = len(self.place), np.fromiter(map(len, found), np.int64, len(found))
         ends = self.bounds[known] + np.cumsum(sizes)
         self.bounds, self.pool = _grown(self.bounds, known + len(found) + 1), _grown(self.pool, int(ends[-1]))
