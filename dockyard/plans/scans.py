@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from dockyard.functions.csvfields import csv_fields
 from dockyard.functions.dates import parse_day
+from dockyard.operators.columns import name_columns
 from dockyard.plans.integration import integrate_days, register_visits
 from dockyard.plans.landing import copy_partitioned
 from dockyard.sinks.csv import TEXT_PRESERVING_WRITE, write_csv
@@ -35,12 +36,13 @@ def scan_headerless(spark: SparkSession, path: str, columns: dict[str, str], fol
     rows = read_csv(spark, path, schema=schema, escape='"', mode="FAILFAST")
     if rows.isEmpty():
         return rows
-    inferred = [t for c, t in read_csv(spark, path, escape='"').dtypes if c != folder]
-    if len(inferred) != len(columns):
-        raise ValueError(f"{path} has {len(inferred)} columns, expected {len(columns)}: {', '.join(columns)}")
-    for (name, declared), found in zip(columns.items(), inferred):
-        if declared != "string" and found not in WIDENS_TO[declared]:
-            raise ValueError(f"column {name} of {path} holds {found} values, expected {declared}")
+    plain = read_csv(spark, path, escape='"')  # the folder's column comes last
+    if len(plain.columns) != len(columns) + 1:
+        raise ValueError(f"{path} has {len(plain.columns) - 1} columns, expected {len(columns)}: {', '.join(columns)}")
+    found = dict(name_columns(plain, [*columns, folder]).dtypes)
+    for name, declared in columns.items():
+        if declared != "string" and found[name] not in WIDENS_TO[declared]:
+            raise ValueError(f"column {name} of {path} holds {found[name]} values, expected {declared}")
     return rows
 
 

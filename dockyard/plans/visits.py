@@ -20,6 +20,7 @@ from dockyard.functions.stamps import run_stamp
 from dockyard.functions.times import utc_micros
 from dockyard.functions.text import trim_lower
 from dockyard.operators.cleaning import deduplicate, drop_incomplete
+from dockyard.operators.columns import derive
 from dockyard.operators.joins import wide_join
 from dockyard.operators.limits import preview
 from dockyard.operators.sequences import running_sums
@@ -302,7 +303,7 @@ WHERE drugid IS NOT NULL AND NOT EXISTS (SELECT 1 FROM drugs d WHERE d.uniqueid
 
 def stamp_rows(patients: DataFrame) -> DataFrame:
     """Each visit with a 14-digit stamp of its visit time."""
-    return patients.select("patientid", "visit", "visit_ts", run_stamp("visit_ts").alias("visit_stamp"))
+    return derive(patients, {"visit_stamp": run_stamp("visit_ts")}, ["patientid", "visit", "visit_ts", "visit_stamp"])
 
 
 STAMP_ROWS_SQL = """
