@@ -53,16 +53,19 @@ def mix_sources(docs: DataFrame, id_col: str = "doc_id", source_col: str = "sour
     """``docs`` with each row repeated to meet the target weights, in random
     order, plus ``copy_col``, 1 for a row's first appearance (an existing column
     of that name is replaced).  See :func:`repetition_rates`.  A null source
-    counts as the source ''.  Rows with one id repeat equally often."""
+    counts as the source ''.  Rows with one id repeat equally often; rows without
+    an id are told apart by their texts, so only equal ones do."""
     rates = repetition_rates(docs, source_col, weights, evenness, total).select(F.col("source").alias("_source"), _cumulative(F.col("rate")).alias("_steps"))
     if rates.limit(BROADCAST_SOURCES + 1).count() <= BROADCAST_SOURCES:
         rates = F.broadcast(rates)
-    uniform = F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.col(id_col)), 11).cast("double") * F.lit(2.0 ** -53)
+    texts = [c for c, kind in docs.dtypes if kind == "string" and c != copy_col]
+    own = F.when(F.col(id_col).isNull(), F.xxhash64(F.lit("no id"), *texts)).otherwise(F.xxhash64(F.col(id_col)))
+    uniform = F.shiftrightunsigned(F.xxhash64(F.lit(seed), own), 11).cast("double") * F.lit(2.0 ** -53)
     docs = docs.drop(copy_col)
     copies = (docs.join(rates, F.coalesce(F.col(source_col).cast("string"), F.lit("")) == F.col("_source"))
               .withColumn("_times", F.size(F.filter("_steps", lambda p: p <= uniform))).where("_times > 0")
               .select(*docs.columns, F.explode(F.sequence(F.lit(1), F.col("_times"))).alias(copy_col))
-              .withColumn("_place", F.xxhash64(F.lit(seed + 1), F.col(id_col), F.col(copy_col))))
+              .withColumn("_place", F.xxhash64(F.lit(seed + 1), own, F.col(copy_col))))
     return copies.repartition("_place").sortWithinPartitions("_place").drop("_place")
 
 

@@ -167,6 +167,28 @@ def test_mixing_meets_target_weights(spark, none):
     sizes = {r["source"]: r["count"] for r in mixed.groupBy("source").count().collect()}
     assert sizes["small"] == pytest.approx(5_000, rel=0.06) and sizes["large"] == pytest.approx(15_000, rel=0.06)
     assert mixing.mix_sources(none).count() == 0
+    nameless = spark.range(1_000).select(F.lit(None).cast("long").alias("doc_id"), F.concat(F.lit("t"), "id").alias("text"), F.lit("a").alias("source"))
+    for seed in range(3):
+        copies = mixing.mix_sources(nameless, seed=seed)
+        assert copies.count() == pytest.approx(1_000, rel=0.15)
+        assert copies.select(F.spark_partition_id()).distinct().count() == copies.rdd.getNumPartitions()
+
+
+@pytest.mark.parametrize("weights", [None, {"a": 1, "b": 4, "": 2}])
+def test_copies_equal_an_inverted_poisson_distribution(spark, weights):
+    table = spark.range(600).select(F.col("id").alias("doc_id"), F.lit("t").alias("text"), F.element_at(F.array(F.lit("a"), F.lit("b"), F.lit(None)), (F.col("id") % 7 % 3 + 1).cast("int")).alias("source"))
+    rates = {r["source"]: r["rate"] for r in mixing.repetition_rates(table, weights=weights).collect()}
+    draws = table.select("doc_id", F.coalesce("source", F.lit("")).alias("source"), (F.shiftrightunsigned(F.xxhash64(F.lit(0), F.xxhash64("doc_id")), 11).cast("double") * 2.0 ** -53).alias("u"))
+    expected = Counter()
+    for r in draws.collect():
+        k, p = 0, math.exp(-rates[r["source"]])
+        total = p
+        while r["u"] >= total:
+            k += 1
+            p *= rates[r["source"]] / k
+            total += p
+        expected[r["doc_id"]] = k
+    assert Counter(r["doc_id"] for r in mixing.mix_sources(table, weights=weights).collect()) == +expected
 
 
 def test_token_counts_equal_the_library(docs, texts):
