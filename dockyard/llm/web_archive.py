@@ -164,16 +164,25 @@ def assemble_captures(records: DataFrame) -> DataFrame:
             .select("record_id", "response.uri", "response.date", "response", "request", "metadata"))
 
 
+def archived_pages(records: DataFrame) -> DataFrame:
+    """Per capture its page_id, payload_bytes, payload_digest, record_type, refers_to (the
+    page that it repeats) and intact.  Size and digest come from the bytes read, a revisit's
+    from those of the response it refers to; a payload that is not the one its record
+    declares is not intact."""
+    captures = assemble_captures(records).select(
+        F.nullif(F.regexp_extract(F.decode("metadata.payload", "utf-8"), "(?m)^id: (-?\\d+)", 1), F.lit("")).cast("long").alias("page_id"), "record_id", "response")
+    originals = captures.where("response.type = 'response'").select(F.col("record_id").alias("original"), F.col("page_id").alias("refers_to"),
+                                                                    F.col("response.payload_bytes").alias("original_bytes"), F.col("response.payload_digest").alias("original_digest"))
+    digest = F.coalesce("original_digest", "response.payload_digest")
+    return (captures.join(originals, F.col("response.refers_to") == F.col("original"), "left")
+            .select("page_id", F.coalesce("original_bytes", "response.payload_bytes").alias("payload_bytes"),
+                    digest.alias("payload_digest"), F.col("response.type").alias("record_type"), "refers_to",
+                    (F.col("response.declared_digest") == F.concat(F.lit("sha256:"), digest)).alias("intact")))
+
+
 def page_archive_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive every page, read the archives back, and report each capture:
     what its payload is, and which other page it repeats."""
     path = new_dir(spark, "archives")
     write_archives(read_table_files(spark, data_dir, "pages"), path)
-    captures = assemble_captures(read_records(spark, path, payloads=False)).select(
-        F.nullif(F.regexp_extract(F.decode("metadata.payload", "utf-8"), "(?m)^id: (-?\\d+)", 1), F.lit("")).cast("long").alias("page_id"), "record_id", "response")
-    originals = captures.where("response.type = 'response'").select(F.col("record_id").alias("original"), F.col("page_id").alias("refers_to"),
-                                                                    F.col("response.payload_bytes").alias("original_bytes"))
-    return (captures.join(originals, F.col("response.refers_to") == F.col("original"), "left")
-            .select("page_id", F.coalesce("original_bytes", "response.payload_bytes").alias("payload_bytes"),
-                    F.regexp_extract("response.declared_digest", "[0-9a-f]{64}$", 0).alias("payload_digest"),
-                    F.col("response.type").alias("record_type"), "refers_to"))
+    return archived_pages(read_records(spark, path, payloads=False))
