@@ -1,13 +1,12 @@
 """Language-model scores: a log-bilinear model over the word before, trained
 with noise-contrastive estimation, on top of exact corpus counts.
 
-Frequent words are states of their own; all other words share states by their
-last two letters.  The model learns vectors for states as context and as
-target from the state pairs of the whole corpus; one matrix product gives the
-normalised log-probabilities of every pair.  Within a shared state a word has
-its smoothed share of the state's tokens, so every text gets a proper
-probability.  Spark counts words and pairs; only the fixed number of states
-reaches the driver.
+Frequent words are states of their own, and their number grows with the square
+root of the corpus: exact normalisation, which compares all states with all,
+then costs a fixed amount for each token.  All other words share states by their
+last two letters; within a shared state a word has its smoothed share of the
+state's tokens, so every text gets a proper probability.  Spark counts words
+and pairs; only the states and their vectors reach the driver.
 """
 
 from __future__ import annotations
@@ -20,14 +19,15 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dockyard.llm.log_bilinear import log_normalisers, train
 from dockyard.llm.tables import written
-from dockyard.llm.words import Texts, mix, text_blocks, words_of
+from dockyard.llm.words import FOLDED, Texts, mix, text_blocks, words_of
 from dockyard.sources.tables import read_table_files
 
-OWN_STATES, SHARED_STATES = 512, 128  # the first own state is the end of a text
-STATES = OWN_STATES + SHARED_STATES
+SHARED_STATES = 128  # states 1 to 128; state 0 is the end of a text, later ones are single words
+OWN_STATES_PER_ROOT = 2  # words with states of their own, for each unit of the square root of all tokens
 HELD_WORDS = 500_000  # most frequent words whose counts every task holds; the rest is joined
-DIMENSIONS, STEPS, NOISE = 48, 250, 10
+_PAIRS_HELD = 1 << 22
 _BUCKETS_PER_DOUBLING = 16
 
 
@@ -41,9 +41,10 @@ class Vocabulary(NamedTuple):
 
 
 def _shared_states(texts: Texts, start: np.ndarray, end: np.ndarray) -> np.ndarray:
-    last = texts.data[end - 1].astype(np.uint64)
-    second = np.where(end - start > 1, texts.data[np.maximum(end - 2, 0)], 0).astype(np.uint64)
-    return (mix(last << np.uint64(8) | second) % np.uint64(SHARED_STATES)).astype(np.int64)
+    """States by the last two bytes, A-Z and a-z alike."""
+    last = FOLDED[texts.data[end - 1]]
+    second = np.where(end - start > 1, FOLDED[texts.data[np.maximum(end - 2, 0)]], np.uint64(0))
+    return 1 + (mix(last + (second >> np.uint64(1))) % np.uint64(SHARED_STATES)).astype(np.int64)
 
 
 def _found(codes: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -68,7 +69,7 @@ def _sequences(texts: Texts, vocabulary: Vocabulary):
     before each row's end."""
     words = words_of(texts)
     at, own = _found(vocabulary.state_codes, words.code)
-    state = OWN_STATES + _shared_states(texts, words.start, words.end)
+    state = _shared_states(texts, words.start, words.end)
     state[own] = vocabulary.states[at[own]]
     before = np.append(0, state[:-1]) * np.append(False, words.row[1:] == words.row[:-1]) if len(state) else state
     final = np.zeros(len(texts.offsets) - 1, np.int64)
@@ -77,60 +78,42 @@ def _sequences(texts: Texts, vocabulary: Vocabulary):
 
 
 def _pair_counts(vocabulary):
+    def counted(held: list[np.ndarray]) -> pa.RecordBatch:
+        pairs, n = np.unique(np.concatenate(held), return_counts=True)
+        return pa.RecordBatch.from_arrays([pa.array(pairs >> 32), pa.array(pairs & 0xFFFFFFFF), pa.array(n.astype(np.int64))], ["before", "after", "n"])
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(STATES * STATES, np.int64)
+        held, size = [], 0
         for batch in batches:
             for texts in text_blocks(batch.column("text")):
                 _, state, before, final = _sequences(texts, vocabulary.value)
-                total += np.bincount(np.concatenate([before * STATES + state, final * STATES]), minlength=len(total))
-        pairs = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(pairs), pa.array(total[pairs])], ["pair", "n"])
+                held += [before << 32 | state, final << 32]
+                size += len(state) + len(final)
+                if size >= _PAIRS_HELD:
+                    yield counted(held)
+                    held, size = [], 0
+        if held:
+            yield counted(held)
     return run
 
 
-def train_log_bilinear(pairs: np.ndarray, dimensions: int = DIMENSIONS, steps: int = STEPS, noise: int = NOISE, seed: int = 0) -> np.ndarray:
-    """Counts of (state before, state) -> natural log-probability of each state
-    after each state; rows sum to 1.
-
-    Noise-contrastive estimation tells each observed pair from ``noise`` draws
-    of the unigram distribution; as all counts are at hand, the expectation over
-    the noise is taken exactly.  Adam updates all vectors in each step."""
-    size = len(pairs)
-    draw = np.random.default_rng(seed)
-    share = pairs / max(pairs.sum(), 1)
-    unigram = (pairs.sum(axis=0) + 0.5) / (pairs.sum() + 0.5 * size)
-    against = noise * share.sum(axis=1, keepdims=True) * unigram
-    weights = [draw.normal(0, 0.1, (size, dimensions)), draw.normal(0, 0.1, (size, dimensions)), np.log(unigram)]
-    mean, square = [np.zeros_like(w) for w in weights], [np.zeros_like(w) for w in weights]
-    for step in range(1, steps + 1):
-        context, target, bias = weights
-        is_data = 1 / (1 + np.exp(-np.clip(context @ target.T + bias - np.log(noise * unigram), -30, 30)))
-        up = share * (1 - is_data) - against * is_data
-        rate = 0.1 * min(1.0, 2 * (1 - step / (steps + 1)))
-        for k, slope in enumerate((up @ target, up.T @ context, up.sum(axis=0))):
-            mean[k] = 0.9 * mean[k] + 0.1 * slope
-            square[k] = 0.99 * square[k] + 0.01 * slope ** 2
-            weights[k] = weights[k] + rate * (mean[k] / (1 - 0.9 ** step)) / (np.sqrt(square[k] / (1 - 0.99 ** step)) + 1e-9)
-    scores = weights[0] @ weights[1].T + weights[2]
-    scores -= scores.max(axis=1, keepdims=True)
-    return scores - np.log(np.exp(scores).sum(axis=1, keepdims=True))
-
-
 def _scored(vocabulary, model):
     """Per row: its tokens, what is known of it from the held counts, and the
     fingerprints of the other words."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words_held, log_p = vocabulary.value, model.value
+        words_held, (vectors, log_unigram, log_z) = vocabulary.value, model.value
+        next_vectors = vectors[len(log_z):]
         for batch in batches:
             for texts in text_blocks(batch.column("text")):
                 n = len(texts.offsets) - 1
                 words, state, before, final = _sequences(texts, words_held)
                 at, held = _found(words_held.codes, words.code)
                 count = np.where(held, words_held.counts[at] if len(words_held.codes) else 0, 0)
-                shared = state >= OWN_STATES
+                shared = (state > 0) & (state <= SHARED_STATES)
                 log_count = np.log10(count + 1.0)
                 sums = lambda values: np.bincount(words.row, weights=values, minlength=n)
-                path = sums(log_p[before, state]) + log_p[final, 0]
+                fit = np.einsum("ij,ij->i", vectors[before], next_vectors[state])
+                path = sums(fit + log_unigram[state] - log_z[before]) + vectors[final] @ next_vectors[0] + log_unigram[0] - log_z[final]
                 rare = np.flatnonzero(~held)
                 ends = np.searchsorted(words.row[rare], np.arange(n + 1)).astype(np.int32)
                 yield pa.RecordBatch.from_arrays([
@@ -158,33 +141,43 @@ def score_texts(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_
                      .agg(F.min("shared").alias("shared"), F.sum("n").alias("n")), "word-counts")
     ends = training.count()
 
-    # the counts of the most frequent words, and the own states among them
+    # the counts of the most frequent words, and the words with states of their own among them
     bucket = F.floor(F.log2("n") * _BUCKETS_PER_DOUBLING)
-    sizes = counts.groupBy(bucket.alias("bucket")).agg(F.count(F.lit(1)).alias("words")).toPandas().sort_values("bucket", ascending=False)
-    within = sizes["bucket"][sizes["words"].cumsum() <= HELD_WORDS]
+    sizes = (counts.groupBy(bucket.alias("bucket")).agg(F.count(F.lit(1)).alias("words"), F.sum("n").alias("n"))
+             .toPandas().sort_values("bucket", ascending=False))
+    all_tokens, all_words = int(sizes["n"].sum()) + ends, int(sizes["words"].sum()) + (ends > 0)
+    n_own = int(OWN_STATES_PER_ROOT * all_tokens ** 0.5)
+    within = sizes["bucket"][sizes["words"].cumsum() <= HELD_WORDS + n_own]
     lowest = int(within.min()) if len(within) else 1 << 30
-    frequent = counts.where(bucket >= lowest).toPandas()
-    own = frequent.sort_values(["n", "code"], ascending=[False, True]).head(OWN_STATES - 1)
-    order, own_order = np.argsort(frequent["code"].to_numpy(np.int64).view(np.uint64)), np.argsort(own["code"].to_numpy(np.int64).view(np.uint64))
-    held = Vocabulary(frequent["code"].to_numpy(np.int64).view(np.uint64)[order], frequent["n"].to_numpy(np.int64)[order],
-                      own["code"].to_numpy(np.int64).view(np.uint64)[own_order], own_order + 1)
-    vocabulary = spark.sparkContext.broadcast(held)
-
-    pairs = training.select("text").mapInArrow(_pair_counts(vocabulary), "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).toPandas()
-    matrix = np.zeros(STATES * STATES)
-    matrix[pairs["pair"].to_numpy(np.int64)] = pairs["n"]
-    log_p = train_log_bilinear(matrix.reshape(STATES, STATES)) / np.log(10)
+    frequent = counts.where(bucket >= lowest).toPandas().sort_values(["n", "code"], ascending=[False, True])
+    own = frequent[frequent["n"] > 1].head(n_own)
+    codes, own_codes = (x["code"].to_numpy(np.int64).view(np.uint64) for x in (frequent, own))
+    order, own_order = np.argsort(codes), np.argsort(own_codes)
+    vocabulary = spark.sparkContext.broadcast(
+        Vocabulary(codes[order], frequent["n"].to_numpy(np.int64)[order], own_codes[own_order], own_order + 1 + SHARED_STATES))
 
     # a word of a shared state has its smoothed share of the state's tokens
     groups = counts.groupBy("shared").agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("words")).toPandas()
-    tokens, distinct = np.zeros(SHARED_STATES), np.zeros(SHARED_STATES)
+    tokens, distinct = np.zeros(SHARED_STATES + 1), np.zeros(SHARED_STATES + 1)
     tokens[groups["shared"].to_numpy(np.int64)], distinct[groups["shared"].to_numpy(np.int64)] = groups["n"], groups["words"]
     np.subtract.at(tokens, own["shared"].to_numpy(np.int64), own["n"].to_numpy(np.float64))
     np.subtract.at(distinct, own["shared"].to_numpy(np.int64), 1)
-    log_p[:, OWN_STATES:] -= np.log10(tokens + distinct + 1)
-    all_tokens, all_words = int(groups["n"].sum()) + ends, int(groups["words"].sum()) + (ends > 0)
-
-    partial = written(docs.mapInArrow(_scored(vocabulary, spark.sparkContext.broadcast(log_p)),
+    tokens[0] = ends
+
+    pairs = training.select("text").mapInArrow(_pair_counts(vocabulary), "before long, after long, n long").groupBy("before", "after").agg(F.sum("n").alias("n"))
+    pairs = written(pairs.repartition("before"), "word-pairs")
+    # distinct words count too, as for each one a new word of the state may follow
+    unigram = np.concatenate([tokens + distinct + 1, own["n"].to_numpy(np.float64) + 1])
+    unigram /= unigram.sum()
+    vectors = train(pairs, unigram)
+    log_z = log_normalisers(spark, vectors, unigram)
+    log_unigram = np.log(unigram)
+    log_unigram[1:SHARED_STATES + 1] -= np.log(tokens + distinct + 1)[1:]
+    scale = np.log(10)
+    vectors[len(unigram):] /= scale
+    model = spark.sparkContext.broadcast((vectors, log_unigram / scale, log_z / scale))
+
+    partial = written(docs.mapInArrow(_scored(vocabulary, model),
                                       "id long, held_out boolean, n_tokens long, n_held long, log_counts double, path double, rare array<long>")
                       .withColumn("row", F.monotonically_increasing_id()), "scores")
     rest = (partial.select("row", F.explode("rare").alias("code")).join(counts.where(bucket < lowest), "code").groupBy("row")
