@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 DIMENSIONS, ROUNDS, NOISE = 32, 4, 256
 RATE, PRIOR = 0.05, 3.0  # step size; strength of the pull towards plain word frequencies
 _FIRST_SLOPES = 10.0  # keeps the first steps of each round small
-_BATCH, _STEPS, _CHUNK, _BLOCK = 4096, 200, 1 << 19, 1 << 22
+_BATCH, _STEPS, _CHUNK, _BLOCK = 4096, 120, 1 << 19, 1 << 22
 
 
 def start_vectors(states: int, dimensions: int = DIMENSIONS, seed: int = 0) -> np.ndarray:
@@ -32,10 +32,17 @@ def start_vectors(states: int, dimensions: int = DIMENSIONS, seed: int = 0) -> n
 
 
 def _summed(rows: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    order = np.argsort(rows, kind="stable")
-    rows = rows[order]
-    first = np.flatnonzero(np.append(True, rows[1:] != rows[:-1]))
-    return rows[first], np.add.reduceat(values[order], first, axis=0)
+    rows, at = np.unique(rows, return_inverse=True)
+    return rows, np.stack([np.bincount(at, column) for column in np.ascontiguousarray(values.T)], axis=1).astype(np.float32)
+
+
+def _chance(odds: np.ndarray) -> np.ndarray:
+    """1 / (1 + exp(-odds)), in place."""
+    np.negative(odds, out=odds)
+    np.minimum(odds, 30, out=odds)
+    np.exp(odds, out=odds)
+    odds += 1
+    return np.reciprocal(odds, out=odds)
 
 
 def improve(vectors: np.ndarray, slopes: np.ndarray, before: np.ndarray, after: np.ndarray, n: np.ndarray,
@@ -60,11 +67,11 @@ def improve(vectors: np.ndarray, slopes: np.ndarray, before: np.ndarray, after:
         b, a, w = before[pairs], after[pairs] + states, weight[pairs, None]
         noise = np.minimum(np.searchsorted(noise_sums, draw.random(NOISE)), states - 1) + states
         context, target, other = vectors[b], vectors[a], vectors[noise]
-        missed = w / (1 + np.exp(np.clip((context * target).sum(1, keepdims=True) - offset, -30, 30)))
-        fooled = w / (1 + np.exp(np.clip(offset - context @ other.T, -30, 30)))
+        missed = w * _chance(offset - np.einsum("ij,ij->i", context, target)[:, None])
+        fooled = w * _chance(context @ other.T - offset)
         up = missed * target - fooled @ other - pull[b] * context
         up[:, -1] = 0
-        rows, slope = _summed(np.concatenate([b, a, noise]), np.concatenate([up, missed * context - pull[a] * target, -fooled.T @ context]))
+        rows, slope = _summed(np.concatenate([b, a, noise]), np.concatenate([up, missed * context - pull[a] * target, -(fooled.T @ context)]))
         slopes[rows] += slope ** 2
         vectors[rows] += rate * slope / np.sqrt(slopes[rows])
 
