@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 DIMENSIONS, ROUNDS, NOISE = 32, 4, 256
 RATE, PRIOR = 0.05, 3.0  # step size; strength of the pull towards plain word frequencies
 _FIRST_SLOPES = 10.0  # keeps the first steps of each round small
-_BATCH, _STEPS, _CHUNK, _BLOCK = 4096, 120, 1 << 19, 1 << 22
+_BATCH, _STEPS, _CHUNK, _BLOCK = 4096, 240, 1 << 19, 1 << 22
 
 
 def start_vectors(states: int, dimensions: int = DIMENSIONS, seed: int = 0) -> np.ndarray:
@@ -46,9 +46,9 @@ def _chance(odds: np.ndarray) -> np.ndarray:
 
 
 def improve(vectors: np.ndarray, slopes: np.ndarray, before: np.ndarray, after: np.ndarray, n: np.ndarray,
-            noise_sums: np.ndarray, rate: float, draw: np.random.Generator) -> None:
+            noise_sums: np.ndarray, rate: float, passes: int, draw: np.random.Generator) -> None:
     """Learn from the pairs (``before``, ``after``), seen ``n`` times each, in
-    whole passes over all of them that make up at least _STEPS batches.
+    ``passes`` over all of them.
 
     Each pair is told from NOISE states drawn by frequency (``noise_sums``, its
     running sums).  Very frequent pairs are spread over several batches, with
@@ -57,7 +57,7 @@ def improve(vectors: np.ndarray, slopes: np.ndarray, before: np.ndarray, after:
     heaviest = max(1.0, n.sum() / len(n))
     times = np.ceil(n / heaviest).astype(np.int64)
     every = np.repeat(np.arange(len(n)), times)
-    chosen = np.concatenate([draw.permutation(every) for _ in range(-(-_STEPS * _BATCH // len(every)) if len(every) > _BATCH else _STEPS)])
+    chosen = np.concatenate([draw.permutation(every) for _ in range(passes)])
     weight = (n / times).astype(np.float32)
     pull = [PRIOR / np.maximum(np.bincount(x, weights=times, minlength=states), 1) for x in (before, after)]
     pull = np.concatenate(pull).astype(np.float32)[:, None]
@@ -76,7 +76,7 @@ def improve(vectors: np.ndarray, slopes: np.ndarray, before: np.ndarray, after:
         vectors[rows] += rate * slope / np.sqrt(slopes[rows])
 
 
-def _improved(start, noise_sums, rate: float, seed: int):
+def _improved(start, noise_sums, rate: float, passes: int, seed: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vectors, states = start.value.copy(), len(start.value) // 2
         slopes, seen = np.full_like(vectors, _FIRST_SLOPES), np.zeros(2 * states)
@@ -84,7 +84,7 @@ def _improved(start, noise_sums, rate: float, seed: int):
 
         def learn(held):
             before, after, n = (np.concatenate(c) for c in zip(*held))
-            improve(vectors, slopes, before, after, n, noise_sums.value, rate, draw)
+            improve(vectors, slopes, before, after, n, noise_sums.value, rate, passes, draw)
             np.add.at(seen, before, n)
             np.add.at(seen, after + states, n)
 
@@ -115,9 +115,11 @@ def train(pairs: DataFrame, unigram: np.ndarray, rounds: int = ROUNDS) -> np.nda
     vectors = start_vectors(len(unigram))
     columns = [f"v{k}" for k in range(vectors.shape[1])]
     noise_sums = context.broadcast(np.cumsum(unigram))
+    # small tables are read several times a round, for _STEPS batches at least
+    passes = min(_STEPS, -(-_STEPS * _BATCH // max(1, pairs.count())))
     for k in range(rounds):
         start = context.broadcast(vectors)
-        shares = pairs.mapInArrow(_improved(start, noise_sums, RATE * (1 - k / rounds), k), "row long, seen double, " + ", ".join(f"{c} double" for c in columns))
+        shares = pairs.mapInArrow(_improved(start, noise_sums, RATE * (1 - k / rounds), passes, k), "row long, seen double, " + ", ".join(f"{c} double" for c in columns))
         merged = shares.groupBy("row").agg(*(((F.sum(c) / F.sum("seen")).alias(c)) for c in columns)).toPandas()
         vectors = vectors.copy()
         vectors[merged["row"].to_numpy(np.int64)] = merged[columns].to_numpy(np.float32)
