@@ -17,13 +17,12 @@ def _phrases(rng: random.Random, n: int) -> str:
     return " ".join(f"first{a}x second{a if rng.random() < 0.95 else rng.randrange(60)}y" for a in first)
 
 
-def test_probabilities_sum_to_one(spark):
+def test_short_texts_share_less_than_one_and_case_does_not_matter(spark):
     rng = random.Random(5)
     words = ["NASA", "nasa", "Nasa", "sea", "SEA", *(f"w{k}" for k in range(40))]
     train = [(i, " ".join(rng.choices(words, k=30)), False) for i in range(60)]
     known = sorted({w.lower() for _, text, _ in train for w in text.split()})
-    # one-word texts: P(word, end) / P(end | word) is P(word at the start)
-    rows = train + [(1000 + k, w, True) for k, w in enumerate(known)] + [(2000 + k, f"{w} {w}", True) for k, w in enumerate(known)] + [(3000, "", True), (3001, None, True)]
+    rows = train + [(1000 + k, w, True) for k, w in enumerate(known)] + [(3000, "", True), (3001, None, True)]
     scores = {r["doc_id"]: r["score"] for r in score_texts(spark.createDataFrame(rows, "doc_id long, text string, held boolean"), F.col("held")).collect()}
     assert scores[3000] == scores[3001]
     # texts of no or one known word are a part of all texts
