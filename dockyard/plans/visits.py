@@ -259,7 +259,9 @@ def visit_price_as_of(patients: DataFrame, drugs: DataFrame) -> DataFrame:
     (drug, load date), each is given the days it stays current (until the
     drug's next extract, the last one until the latest visit day), and
     visits join on (drug, day).  Visits of one busy drug spread over its
-    days; no visit is paired with more than one price row.
+    days; no visit is paired with more than one price row.  The days multiply
+    the prices, which Spark's size estimates do not see, so the merge hint
+    keeps them from being broadcast whole to every executor.
     """
     prices = (drugs.where(F.col("price").isNotNull() & ~F.isnan("price"))
               .groupBy("uniqueid", "loaddt").agg(F.max("price").alias("price")))
@@ -273,7 +275,7 @@ def visit_price_as_of(patients: DataFrame, drugs: DataFrame) -> DataFrame:
                           F.coalesce(F.date_sub(nxt, 1), F.greatest(F.lit(last_day), F.col("loaddt"))).alias("_to"))
     days = valid.select("uniqueid", F.col("loaddt").alias("price_date"), "price",
                         F.explode(F.sequence("loaddt", "_to")).alias("_day"))
-    j = v.join(days, (v["drugid"] == days["uniqueid"]) & (v["_day"] == days["_day"]), "left")
+    j = v.join(days.hint("merge"), (v["drugid"] == days["uniqueid"]) & (v["_day"] == days["_day"]), "left")
     return j.select("patientid", "visit", "drugid", "visit_ts", "price_date", "price")
 
 
